@@ -8,7 +8,7 @@ different texts.  Tokens are the non-empty pieces between single spaces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,3 +56,41 @@ def parent_folder(path) -> Column:
 def last_segment(path) -> Column:
     """Last path segment: the file name."""
     return path_segment(path, -1)
+
+
+def _positions(n: Column) -> Column:
+    """1..n, empty for n = 0 (``sequence(1, 0)`` would count down)."""
+    return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+
+
+def with_term_runs(df: DataFrame, tokens: str, out: str = "runs") -> DataFrame:
+    """Add ``out``: the distinct terms of a token array with their counts and
+    first positions, as ``array<struct<neg_n, first, term>>``.
+
+    Works in O(L log L) per row without leaving the row: tokens are sorted
+    together with their positions, runs of equal tokens are located, and each
+    run gives one term, its length (negated, so an ascending sort puts the
+    most frequent first) and its smallest position.  Each intermediate array
+    is its own projected column, so lambdas reference it instead of
+    recomputing it per element."""
+    t = F.col(tokens)
+    step = df.withColumn("_sorted", F.array_sort(F.arrays_zip(t.alias("tok"), _positions(F.size(t)).alias("pos"))))
+    z = F.col("_sorted")
+    step = step.withColumn("_starts", F.filter(
+        _positions(F.size(z)),
+        lambda i: (i == 1) | (F.get(z, i - 1)["tok"] != F.get(z, i - 2)["tok"])))
+    starts = F.col("_starts")
+    total = F.size(z)
+    step = step.withColumn(out, F.transform(
+        _positions(F.size(starts)),
+        lambda j: F.struct(
+            (F.get(starts, j - 1) - F.coalesce(F.get(starts, j), total + 1)).alias("neg_n"),
+            F.get(z, F.get(starts, j - 1) - 1)["pos"].alias("first"),
+            F.get(z, F.get(starts, j - 1) - 1)["tok"].alias("term"))))
+    return step.drop("_sorted", "_starts")
+
+
+def top_terms_of_runs(runs, k: int) -> Column:
+    """The ``k`` most frequent distinct terms, most frequent first, ties by
+    first position in the line."""
+    return F.transform(F.slice(F.array_sort(_c(runs)), 1, k), lambda r: r["term"])
