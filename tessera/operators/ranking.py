@@ -46,23 +46,23 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
     keys = [F.col(g).asc() for g in group] + list(order)
     ordered = df.orderBy(*keys).checkpoint(eager=True)
     located = (ordered
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("__rr_part", F.spark_partition_id())
+               .withColumn("__rr_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper 31
     # bits and the row's position within the partition in the lower 33.
     located = located.withColumn(
-        "_idx", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        "__rr_idx", F.col("__rr_mid") - F.shiftleft(F.col("__rr_part").cast("bigint"), 33))
+    sizes = located.groupBy("__rr_part").agg(F.count(F.lit(1)).alias("__rr_n"))
     offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+        "__rr_offset",
+        F.coalesce(F.sum("__rr_n").over(Window.orderBy("__rr_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     # One row per partition: bounded by the partition count.
-    placed = (located.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-              .withColumn("_pos", F.col("_offset") + F.col("_idx") + 1))
+    placed = (located.join(F.broadcast(offsets.select("__rr_part", "__rr_offset")), "__rr_part")
+              .withColumn("__rr_pos", F.col("__rr_offset") + F.col("__rr_idx") + 1))
     if group:
-        starts = placed.groupBy(*group).agg(F.min("_pos").alias("_start"))
+        starts = placed.groupBy(*group).agg(F.min("__rr_pos").alias("__rr_start"))
         placed = (placed.join(starts, group)
-                  .withColumn("_pos", F.col("_pos") - F.col("_start") + 1)
-                  .drop("_start"))
-    return placed.withColumn(rank_col, F.col("_pos")).drop("_part", "_mid", "_idx", "_offset", "_pos")
+                  .withColumn("__rr_pos", F.col("__rr_pos") - F.col("__rr_start") + 1)
+                  .drop("__rr_start"))
+    return placed.withColumn(rank_col, F.col("__rr_pos")).drop("__rr_part", "__rr_mid", "__rr_idx", "__rr_offset", "__rr_pos")
