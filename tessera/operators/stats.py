@@ -17,37 +17,26 @@ STAT_FIELDS = ("mean", "variance", "stddev", "min", "max", "n", "nulls", "nonzer
 
 def column_stats(df: DataFrame, columns: list[str], group: list[str] | None = None,
                  name_col: str = "column_name") -> DataFrame:
-    """One row per (group..., column) with the statistics of ``STAT_FIELDS``."""
+    """One row per (group..., column) with the statistics of ``STAT_FIELDS``.
+
+    The listed columns are first unpivoted into (name, value) rows, so a
+    single small aggregate per (group, name) key does the work; partial
+    aggregates combine on the map side before the shuffle."""
     group = list(group or [])
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.avg(x).alias(f"_{i}_mean"),
-            F.var_samp(x).alias(f"_{i}_var"),
-            F.min(x).alias(f"_{i}_min"),
-            F.max(x).alias(f"_{i}_max"),
-            F.count(x).alias(f"_{i}_n"),
-            F.count_if(x.isNull()).alias(f"_{i}_nulls"),
-            F.count_if(x != 0).alias(f"_{i}_nonzero"),
-        ]
-    wide = df.groupBy(*group).agg(*aggs) if group else df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(columns):
-        n = F.col(f"_{i}_n")
-        variance = F.when(n == 1, F.lit(0.0)).otherwise(F.col(f"_{i}_var"))
-        structs.append(F.struct(
-            F.lit(c).alias(name_col),
-            F.col(f"_{i}_mean").alias("mean"),
-            variance.alias("variance"),
-            F.sqrt(variance).alias("stddev"),
-            F.col(f"_{i}_min").alias("min"),
-            F.col(f"_{i}_max").alias("max"),
-            n.alias("n"),
-            F.col(f"_{i}_nulls").cast("bigint").alias("nulls"),
-            F.col(f"_{i}_nonzero").cast("bigint").alias("nonzero"),
-        ))
-    return wide.select(*group, F.inline(F.array(*structs)))
+    long = unpivot_columns(df.select(*group, *[F.col(c).cast("double").alias(c) for c in columns]),
+                           group, columns, name_col, "_x")
+    x = F.col("_x")
+    n = F.count(x)
+    variance = F.when(n == 1, F.lit(0.0)).otherwise(F.var_samp(x))
+    return long.groupBy(*group, name_col).agg(
+        F.avg(x).alias("mean"),
+        variance.alias("variance"),
+        F.sqrt(variance).alias("stddev"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        n.alias("n"),
+        F.count_if(x.isNull()).cast("bigint").alias("nulls"),
+        F.count_if(x != 0).cast("bigint").alias("nonzero"))
 
 
 def unpivot_columns(df: DataFrame, keep: list[str], columns: list[str],
