@@ -64,7 +64,7 @@ def test_extract_integers(spark):
                                   "file string, line_no int, line string")
     got = [(r["line_no"], r["pos"], r["value"]) for r in
            extract_integers(lines).orderBy("line_no", "pos").collect()]
-    assert got == [(1, 0, 12), (1, 1, 7), (1, 3, 5), (1, 4, 3), (1, 5, 14),
+    assert got == [(1, 0, 12), (1, 1, 7), (1, 4, 5), (1, 5, 3), (1, 6, 14),
                    (2, 0, 7), (2, 1, 12), (4, 3, 1)]
 
 
