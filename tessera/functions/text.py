@@ -63,31 +63,41 @@ def _positions(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
-def with_term_runs(df: DataFrame, tokens: str, out: str = "runs") -> DataFrame:
-    """Add ``out``: the distinct terms of a token array with their counts and
-    first positions, as ``array<struct<neg_n, first, term>>``.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable,
+    so the optimizer cannot copy the expression into every use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def term_runs(tokens) -> Column:
+    """The distinct terms of a token array with their counts and first
+    positions, as ``array<struct<neg_n, first, term>>``.
 
     Works in O(L log L) per row without leaving the row: tokens are sorted
     together with their positions, runs of equal tokens are located, and each
     run gives one term, its length (negated, so an ascending sort puts the
-    most frequent first) and its smallest position.  Each intermediate array
-    is its own projected column, so lambdas reference it instead of
-    recomputing it per element."""
-    t = F.col(tokens)
-    step = df.withColumn("_sorted", F.array_sort(F.arrays_zip(t.alias("tok"), _positions(F.size(t)).alias("pos"))))
-    z = F.col("_sorted")
-    step = step.withColumn("_starts", F.filter(
-        _positions(F.size(z)),
-        lambda i: (i == 1) | (F.get(z, i - 1)["tok"] != F.get(z, i - 2)["tok"])))
-    starts = F.col("_starts")
-    total = F.size(z)
-    step = step.withColumn(out, F.transform(
-        _positions(F.size(starts)),
-        lambda j: F.struct(
-            (F.get(starts, j - 1) - F.coalesce(F.get(starts, j), total + 1)).alias("neg_n"),
-            F.get(z, F.get(starts, j - 1) - 1)["pos"].alias("first"),
-            F.get(z, F.get(starts, j - 1) - 1)["tok"].alias("term"))))
-    return step.drop("_sorted", "_starts")
+    most frequent first) and its smallest position."""
+    t = _c(tokens)
+    zipped = F.array_sort(F.arrays_zip(t.alias("tok"), _positions(F.size(t)).alias("pos")))
+
+    def runs_of(z: Column) -> Column:
+        starts = F.filter(_positions(F.size(z)),
+                          lambda i: (i == 1) | (F.get(z, i - 1)["tok"] != F.get(z, i - 2)["tok"]))
+
+        def build(st: Column) -> Column:
+            return F.transform(_positions(F.size(st)), lambda j: F.struct(
+                (F.get(st, j - 1) - F.coalesce(F.get(st, j), F.size(z) + 1)).alias("neg_n"),
+                F.get(z, F.get(st, j - 1) - 1)["pos"].alias("first"),
+                F.get(z, F.get(st, j - 1) - 1)["tok"].alias("term")))
+
+        return _let(starts, build)
+
+    return _let(zipped, runs_of)
+
+
+def with_term_runs(df: DataFrame, tokens: str, out: str = "runs") -> DataFrame:
+    """Add ``out`` = ``term_runs(tokens)``."""
+    return df.withColumn(out, term_runs(tokens))
 
 
 def top_terms_of_runs(runs, k: int) -> Column:

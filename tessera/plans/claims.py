@@ -35,9 +35,9 @@ SPLIT_SEED = 2024
 SPLIT_WEIGHTS = {"train": 0.7, "holdout": 0.3}
 # Value used for a missing continuous field in model features.
 MISSING_VALUE = -1.0
-# Largest dictionary applied as an in-expression lookup map; larger ones are
-# applied with a join.
-DICTIONARY_MAP_ROWS = 100_000
+# Largest dictionary applied as an in-expression lookup map (shipped with the
+# plan to every task); larger ones are applied with a join.
+DICTIONARY_MAP_ROWS = 10_000
 
 ID_PATTERN = "\\A[0-9]+\\z"
 CATEGORY_PATTERN = "\\A[A-Z]+\\z"
@@ -131,7 +131,7 @@ def encode_long(values: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Codes for (…, value) rows: the dictionary code, or the dictionary size
     for a value not in it, as a plain double."""
     size = dictionary.select(F.count(F.lit(1))).scalar()
-    lookup = broadcast_if_small(dictionary.select("value", "code"), DICTIONARY_MAP_ROWS)
+    lookup = broadcast_if_small(dictionary.select("value", "code"))
     return (values.join(lookup, "value", "left")
             .withColumn("code", F.coalesce(F.col("code"), size).cast("double")))
 

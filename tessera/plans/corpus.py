@@ -260,14 +260,31 @@ def bigram_presence_vectors(spark: SparkSession, data_dir: str, k: int = 100) ->
     return presence_vector(lines, "bigrams", vocab, "vector").select("path", "line_no", "vector")
 
 
+# Tokens each Word2Vec training task should see.  Spark trains one model per
+# partition and averages them, so small inputs train better in few partitions;
+# large inputs still spread over up to the session's parallelism.
+TOKENS_PER_WORD2VEC_TASK = 1_000_000
+
+
+def word2vec_partitions(lines: DataFrame, tokens_col: str = "tokens") -> int:
+    """Training partitions for ``lines``: one per ``TOKENS_PER_WORD2VEC_TASK``
+    tokens, at least 1 and at most the default parallelism."""
+    tokens = lines.agg(F.sum(F.size(tokens_col))).first()[0] or 0
+    cap = lines.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(cap, -(-tokens // TOKENS_PER_WORD2VEC_TASK))))
+
+
+def word2vec(size: int, tokens_col: str, out: str, partitions: int, seed: int = 42,
+             min_count: int = 2, passes: int = 10) -> Word2Vec:
+    return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens_col, outputCol=out,
+                    numPartitions=partitions, maxIter=passes)
+
+
 def fit_word_vectors(lines: DataFrame, tokens_col: str = "tokens", size: int = 200, seed: int = 42,
-                     min_count: int = 5, partitions: int | None = None) -> Word2VecModel:
-    """Word2Vec trained on the token arrays; training is spread over
-    ``partitions`` tasks (the session's default parallelism by default)."""
-    parts = partitions or lines.sparkSession.sparkContext.defaultParallelism
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens_col,
-                   outputCol="_embedding", numPartitions=max(1, parts))
-    return w2v.fit(lines.select(tokens_col))
+                     partitions: int | None = None) -> Word2VecModel:
+    """Word2Vec trained on the token arrays."""
+    parts = partitions or word2vec_partitions(lines, tokens_col)
+    return word2vec(size, tokens_col, "_embedding", parts, seed).fit(lines.select(tokens_col))
 
 
 def mean_vectors(model: Word2VecModel, df: DataFrame, terms_col: str, out: str) -> DataFrame:

@@ -132,3 +132,8 @@ def test_sampled_words_within_bounds(spark, sf_dir, name):
     for r in getattr(corpus, name)(spark, sf_dir).collect():
         c = full[r["word"]]
         assert 0.6 * c - 5 * math.sqrt(c) - 1 <= r["n"] <= c
+
+
+def test_text_embeddings_classifier_beats_majority(spark, sf_dir):
+    result = text_models.run_text_classification(spark, sf_dir, "embeddings")
+    assert 1 - result["test_error"] > result["test_majority_share"]

@@ -67,3 +67,14 @@ def test_incremental_load_skips_loaded_files(spark, small_dir):
     quarantined = connections.loaded_quarantine(spark, target).count()
     lines = connections.distinct_lines(connections.log_lines(spark, small_dir, ("train", "test"))).count()
     assert first + quarantined == lines
+
+
+def test_wide_encoding_paths_agree(spark, small_dir, monkeypatch):
+    train = claim_plan.claims(spark, small_dir, "train")
+    score = claim_plan.claims(spark, small_dir, "score")
+    dictionary = claim_plan.category_dictionary(train)
+    cols = ["id"] + [c + "_code" for c in claim_plan.CATEGORY_COLUMNS]
+    by_map = sorted(claim_plan.encode_wide(score, dictionary).select(*cols).collect())
+    monkeypatch.setattr(claim_plan, "DICTIONARY_MAP_ROWS", 0)
+    by_join = sorted(claim_plan.encode_wide(score, dictionary).select(*cols).collect())
+    assert by_map == by_join and len(by_map) == score.count()
