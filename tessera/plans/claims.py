@@ -52,6 +52,17 @@ def header_of(source: str) -> str:
     return ",".join(columns_of(source))
 
 
+_NUMERAL = "(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
+
+
+def line_pattern(source: str) -> str:
+    """Whole-line shape of a valid claim: id digits, 116 upper-case codes,
+    14 decimals or empty fields, and for training lines a decimal loss."""
+    loss = f",{_NUMERAL}" if source == "train" else ""
+    return (f"\\A[0-9]+(?:,[A-Z]+){{{len(CATEGORY_COLUMNS)}}}"
+            f"(?:,{_NUMERAL}?){{{len(CONTINUOUS_COLUMNS)}}}{loss}\\z")
+
+
 # ------------------------------------------------------------- parsing
 
 def claim_lines(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -66,12 +77,7 @@ def parse_claim_lines(lines: DataFrame, source: str) -> DataFrame:
     split = lines.select(*keep, F.split("line", ",", -1).alias("_f"))
     f = F.col("_f")
     field = {name: F.get(f, i) for i, name in enumerate(cols)}
-    ok = field["id"].rlike(ID_PATTERN) & field["id"].try_cast("bigint").isNotNull()
-    ok = ok & F.forall(F.slice(f, 2, len(CATEGORY_COLUMNS)), lambda x: x.rlike(CATEGORY_PATTERN))
-    ok = ok & F.forall(F.slice(f, 2 + len(CATEGORY_COLUMNS), len(CONTINUOUS_COLUMNS)),
-                       lambda x: (x == "") | x.rlike(DECIMAL_PATTERN))
-    if "loss" in cols:
-        ok = ok & field["loss"].rlike(DECIMAL_PATTERN)
+    ok = F.col("line").rlike(line_pattern(source)) & field["id"].try_cast("bigint").isNotNull()
     typed = [F.when(field["id"].rlike(ID_PATTERN), field["id"].try_cast("bigint")).alias("id")]
     typed += [field[c].alias(c) for c in CATEGORY_COLUMNS]
     typed += [F.when(field[c].rlike(DECIMAL_PATTERN), field[c].try_cast("double")).alias(c)

@@ -62,34 +62,38 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file", "line_no"])
 
 
+_NUMERAL = "(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)"
+# The whole-line shape of a record: integer fields 0, 4 and 5, non-empty
+# symbolic fields 1 to 3, 35 unsigned decimals, a label ending in '.'.
+RECORD_PATTERN = ("\\A[0-9]+,[^,]+,[^,]+,[^,]+,[0-9]+,[0-9]+"
+                  + f"(?:,{_NUMERAL}){{35}}" + ",[^,]+\\.\\z")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed fields plus ``valid`` and ``reason`` ('field_count' or
-    'bad_value', null for records) for every line; the raw ``line`` stays."""
-    keep = [c for c in lines.columns]
+    'bad_value', null for records) for every line; the raw ``line`` stays.
+
+    Validity is one anchored regular expression over the whole line plus a
+    bigint range check of the three integer fields, so the check compiles
+    into the generated code instead of running a function per field."""
+    keep = list(lines.columns)
     split = lines.select(*keep, F.split("line", ",", -1).alias("_f"))
     f = F.col("_f")
     field = {name: F.get(f, i) for i, name in enumerate(FIELD_NAMES)}
     typed = []
     for name in FIELD_NAMES:
         if name in INTEGER_FIELDS:
-            typed.append(F.when(field[name].rlike(INTEGER_PATTERN), field[name].try_cast("bigint")).alias(name))
+            typed.append(field[name].try_cast("bigint").alias(name))
         elif name in RATE_FIELDS:
-            typed.append(F.when(field[name].rlike(DECIMAL_PATTERN), field[name].try_cast("double")).alias(name))
+            typed.append(field[name].try_cast("double").alias(name))
         else:
             typed.append(field[name].alias(name))
-    right_count = F.size(f) == 42
-    good_values = F.lit(True)
+    fits = F.lit(True)
     for name in INTEGER_FIELDS:
-        good_values = good_values & F.coalesce(field[name].rlike(INTEGER_PATTERN)
-                                               & field[name].try_cast("bigint").isNotNull(), F.lit(False))
-    rates_ok = F.forall(F.slice(f, 7, 35), lambda x: x.rlike(DECIMAL_PATTERN))
-    good_values = good_values & rates_ok
-    for name in SYMBOLIC_FIELDS:
-        good_values = good_values & (F.length(field[name]) > 0)
-    label = field["label"]
-    good_values = good_values & label.endswith(".") & (F.length(label) >= 2)
-    reason = (F.when(~right_count, F.lit("field_count"))
-              .when(~good_values, F.lit("bad_value")))
+        fits = fits & field[name].try_cast("bigint").isNotNull()
+    good_values = F.col("line").rlike(RECORD_PATTERN) & fits
+    reason = (F.when(F.size(f) != 42, F.lit("field_count"))
+              .when(~F.coalesce(good_values, F.lit(False)), F.lit("bad_value")))
     return split.select(*keep, *typed, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
 
 
@@ -338,7 +342,9 @@ def protocol_service_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (observed protocol, observed service) pair with its record count,
     0 when the pair never occurs together."""
     recs = records(spark, data_dir).select("protocol_type", "service")
-    pairs = recs.groupBy("protocol_type", "service").agg(F.count(F.lit(1)).alias("n"))
+    # The pair counts feed both the protocol list and the final join; keep
+    # the small aggregate instead of parsing the log twice.
+    pairs = recs.groupBy("protocol_type", "service").agg(F.count(F.lit(1)).alias("n")).persist()
     services = pairs.select("service").distinct()
     protocols = pairs.select("protocol_type").distinct()
     listed = bounded_values(protocols, "protocol_type", GRID_LITERAL_ROWS)
