@@ -28,7 +28,7 @@ KEY = ["path", "line_no"]
 SPLIT_WEIGHTS = {"training": 0.6, "validation": 0.2, "testing": 0.2}
 SPLIT_SEED = 42
 SAMPLE_SEED = 7
-# Stop lists are fixed reference tables; above this many rows the exclusion
+# Stop lists are small fixed lookup tables; above this many rows the exclusion
 # switches from a broadcast to a shuffled anti join.
 STOP_BROADCAST_ROWS = 100_000
 
