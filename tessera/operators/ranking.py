@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 
@@ -61,7 +62,9 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
     placed = (located.join(F.broadcast(offsets.select("__rr_part", "__rr_offset")), "__rr_part")
               .withColumn("__rr_pos", F.col("__rr_offset") + F.col("__rr_idx") + 1))
     if group:
-        starts = placed.groupBy(*group).agg(F.min("__rr_pos").alias("__rr_start"))
+        # One row per group: broadcast when the group count is proven small,
+        # so a hot group never meets a skewed shuffle join.
+        starts = broadcast_if_small(placed.groupBy(*group).agg(F.min("__rr_pos").alias("__rr_start")))
         placed = (placed.join(starts, group)
                   .withColumn("__rr_pos", F.col("__rr_pos") - F.col("__rr_start") + 1)
                   .drop("__rr_start"))

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import bounded_values
+from tessera.operators.joins import bounded_values, broadcast_if_small
 from tessera.operators.ranking import rank_rows, top_k
 from tessera.operators.sampling import sample_fixed_size, sample_fraction
 from tessera.operators.stats import column_stats, unpivot_columns
@@ -140,7 +140,7 @@ def load_connection_logs(spark: SparkSession, data_dir: str, target: str,
     lines = log_lines(spark, data_dir, sources)
     committed = committed_loads(spark, target)
     if committed:
-        loaded = (_committed_rows(spark, target, committed).select("file").distinct())
+        loaded = broadcast_if_small(_committed_rows(spark, target, committed).select("file").distinct())
         lines = lines.join(loaded, "file", "left_anti")
     load_id = uuid.uuid4().hex
     parsed = parse_lines(distinct_lines(lines))
