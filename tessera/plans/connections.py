@@ -88,11 +88,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             typed.append(field[name].try_cast("double").alias(name))
         else:
             typed.append(field[name].alias(name))
+    # 41 commas means 42 fields; counting them needs no split, so the check
+    # stays cheap when the optimizer pushes it below the projection.
+    commas = F.length("line") - F.length(F.regexp_replace("line", ",", ""))
+    # Integer fields are ASCII digits by the pattern; only 19 or more digits
+    # can overflow a bigint, so the cast check runs on those lines alone.
+    long_number = F.col("line").rlike("\\A[0-9]*[0-9]{19}|\\A[^,]*,[^,]*,[^,]*,[^,]*,[0-9]*[0-9]{19}"
+                                      "|\\A(?:[^,]*,){5}[0-9]*[0-9]{19}")
     fits = F.lit(True)
     for name in INTEGER_FIELDS:
         fits = fits & field[name].try_cast("bigint").isNotNull()
-    good_values = F.col("line").rlike(RECORD_PATTERN) & fits
-    reason = (F.when(F.size(f) != 42, F.lit("field_count"))
+    good_values = F.col("line").rlike(RECORD_PATTERN) & (~long_number | fits)
+    reason = (F.when(commas != 41, F.lit("field_count"))
               .when(~F.coalesce(good_values, F.lit(False)), F.lit("bad_value")))
     return split.select(*keep, *typed, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
 

@@ -23,6 +23,7 @@ def test_connection_line_rules(spark):
         _line(), _line(protocol="TCP", label="smurf."), _line(duration="?"), _line(duration="-1"),
         _line(duration="1e3"), _line(duration=""), _line(label="normal"), _line(label="."),
         "#sensor restart", "", _line() + ",extra", _line(src="99999999999999999999"), _line(service=""),
+        _line(dst="9223372036854775807"), _line(dst="9223372036854775808"), _line(duration="0009223372036854775807"),
     ]
     rows = [("train/2026-03-01/16/s01.log.gz", i + 1, line) for i, line in enumerate(lines)]
     df = spark.createDataFrame(rows, "file string, line_no int, line string").withColumn(
@@ -33,6 +34,9 @@ def test_connection_line_rules(spark):
     assert [parsed[i]["reason"] for i in range(3, 9)] == ["bad_value"] * 6
     assert [parsed[i]["reason"] for i in (9, 10, 11)] == ["field_count"] * 3
     assert parsed[12]["reason"] == "bad_value" and parsed[13]["reason"] == "bad_value"
+    assert parsed[14]["valid"] and parsed[14]["dst_bytes"] == 9223372036854775807
+    assert parsed[15]["reason"] == "bad_value"
+    assert parsed[16]["valid"] and parsed[16]["duration"] == 9223372036854775807
 
 
 def test_claim_line_rules(spark):
