@@ -357,3 +357,27 @@ FROM (SELECT *, string_split(line, ',') AS f FROM (
       SELECT file, line_no, any_value(line) AS line FROM {TABLES[s]} GROUP BY file, line_no))
 WHERE line <> '{header_of(s)}' AND NOT ({_claim_checks_sql(s)})"""
     for s in ("train", "score"))
+
+
+def resent_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims delivered on more than one line of the same table: how many
+    copies, in how many files, and whether every copy has the same text.
+    Counts only valid claim lines, each (file, line_no) once."""
+    frames = []
+    for source in ("train", "score"):
+        lines = claim_lines(spark, data_dir, source).dropDuplicates(["file", "line_no"])
+        valid = parse_claim_lines(lines, source).where(~F.col("is_header") & F.col("reason").isNull())
+        frames.append(valid.groupBy("source", "id").agg(
+            F.count(F.lit(1)).alias("copies"), F.count_distinct("file").alias("files"),
+            (F.count_distinct("line") == 1).alias("identical")).where(F.col("copies") > 1))
+    return frames[0].unionByName(frames[1])
+
+
+RESENT_CLAIMS_SQL = " UNION ALL ".join(
+    f"""SELECT '{s}' AS source, TRY_CAST(f[1] AS BIGINT) AS id, count(*) AS copies, count(DISTINCT file) AS files,
+       count(DISTINCT line) = 1 AS identical
+FROM (SELECT *, string_split(line, ',') AS f FROM (
+      SELECT file, line_no, any_value(line) AS line FROM {TABLES[s]} GROUP BY file, line_no))
+WHERE line <> '{header_of(s)}' AND {_claim_checks_sql(s)}
+GROUP BY 2 HAVING count(*) > 1"""
+    for s in ("train", "score"))

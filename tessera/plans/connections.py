@@ -220,6 +220,24 @@ def connection_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("arrived") > hour + F.expr("INTERVAL 3 HOURS")).alias("late"))
 
 
+def sensor_of(file_col: str = "file") -> Column:
+    """The sensor named in a capture file name ``.../sNN-...``."""
+    return F.regexp_extract(F.col(file_col), "/(s[0-9]+)-[^/]*$", 1)
+
+
+def late_files_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and sensor: capture files, files that arrived more than three
+    hours after their capture hour, their share, and the longest delay in
+    hours between the capture hour and arrival."""
+    audit = connection_file_audit(spark, data_dir)
+    delay = (F.unix_micros(F.col("arrived").cast("timestamp"))
+             - F.unix_micros(F.col("capture_hour").cast("timestamp"))) / F.lit(3.6e9)
+    return (audit.groupBy("source", sensor_of("file").alias("sensor"))
+            .agg(F.count(F.lit(1)).alias("files"), F.count_if("late").alias("late_files"),
+                 F.max(delay).alias("max_delay_hours"))
+            .withColumn("late_share", F.col("late_files") / F.col("files")))
+
+
 # ------------------------------------------------------ line queries
 
 def count_lines_containing(spark: SparkSession, data_dir: str, text: str = NORMAL_LABEL) -> DataFrame:
@@ -741,3 +759,12 @@ LEFT JOIN dict s ON s.field = 'service' AND s.value = t.service
 LEFT JOIN dict f ON f.field = 'flag' AND f.value = t.flag
 WHERE t.source = 'test'
 """
+
+
+LATE_FILES_BY_SENSOR_SQL = f"""
+SELECT source, regexp_extract(file, '/(s[0-9]+)-[^/]*$', 1) AS sensor, count(*) AS files,
+       count(*) FILTER (WHERE late) AS late_files,
+       max(date_diff('microsecond', capture_hour, arrived)) / 3.6e9 AS max_delay_hours,
+       count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM ({CONNECTION_FILE_AUDIT_SQL}) GROUP BY 1, 2
+"""
