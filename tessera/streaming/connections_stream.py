@@ -29,8 +29,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.plans.connections import RECORD_COLUMNS, capture_hour, parse_lines
 
 LINE_SCHEMA = "file string, line_no int, arrived timestamp_ntz, line string"
-# How far arrival times may run backwards between files of one stream.
-ARRIVAL_SLACK = "1 hour"
+# How far arrival times may run backwards between batches of one stream.
+# Lines older than the newest arrival minus this slack are treated as
+# already seen, so input must land in arrival order within the slack.
+ARRIVAL_SLACK = "6 hours"
 # A file is late when it arrives more than this after its capture hour.
 LATENESS_BOUND = "3 hours"
 STREAM_COLUMNS = [c for c in RECORD_COLUMNS if c != "source"]
@@ -44,11 +46,11 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def _unique_lines(lines: DataFrame) -> DataFrame:
+def _unique_lines(lines: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
     """Drop re-delivered lines.  Watermarks need zoned timestamps, so the
     arrival time is also carried as one for the state store."""
     stamped = lines.withColumn("_arrived_at", F.col("arrived").cast("timestamp"))
-    return (stamped.withWatermark("_arrived_at", ARRIVAL_SLACK)
+    return (stamped.withWatermark("_arrived_at", slack)
             .dropDuplicates(["file", "line_no", "_arrived_at"]).drop("_arrived_at"))
 
 
