@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import extract_integers
