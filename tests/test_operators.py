@@ -11,6 +11,7 @@ from tessera.functions.text import (bigrams, normalize_text, parent_folder, toke
                                     with_term_runs)
 from tessera.operators.features import fit_category_codes
 from tessera.operators.ranking import rank_rows, top_k, top_k_per_group
+from tessera.functions.hashing import uniform
 from tessera.operators.sampling import sample_fixed_size, sample_fraction, split_weighted
 from tessera.operators.sets import subtract_rows
 from tessera.operators.stats import column_stats
@@ -114,6 +115,8 @@ def test_sampling_and_splits_ignore_layout(spark):
     assert a == b and abs(len(a) - 2000) < 4 * (20000 * 0.09) ** 0.5
     fixed = sample_fixed_size(df.repartition(5), 500, 1, ["k"]).collect()
     assert len({r[0] for r in fixed}) == 500
+    direct = df.orderBy(uniform(1, "k"), "k").limit(500).collect()
+    assert {r[0] for r in fixed} == {r[0] for r in direct}
     assert len(sample_fixed_size(df.limit(30), 500, 1, ["k"]).collect()) == 30
     s1 = split_weighted(df, {"training": 0.6, "validation": 0.2, "testing": 0.2}, 42, ["k"])
     s2 = split_weighted(df.repartition(3), {"training": 0.6, "validation": 0.2, "testing": 0.2}, 42, ["k"])
