@@ -173,10 +173,12 @@ def _committed_rows(spark: SparkSession, target: str, committed: list[str]) -> D
     return spark.read.parquet(f"{target}/loads").where(F.col("load_id").isin(committed))
 
 
-def loaded_records(spark: SparkSession, target: str) -> DataFrame:
+def loaded_records(spark: SparkSession, target: str, with_line: bool = False) -> DataFrame:
+    """The committed typed records; every ``<query>_of`` function of this
+    module runs on them (``with_line=True`` for those that need the text)."""
     committed = committed_loads(spark, target)
     return (_committed_rows(spark, target, committed).where(F.col("status") == "record")
-            .select(*RECORD_COLUMNS))
+            .select(*RECORD_COLUMNS, *(["line"] if with_line else [])))
 
 
 def loaded_quarantine(spark: SparkSession, target: str) -> DataFrame:
@@ -248,12 +250,16 @@ def count_lines_containing(spark: SparkSession, data_dir: str, text: str = NORMA
                      F.count_if(F.col("line").contains(text)).alias("matching"))
 
 
-def any_field_equals_count(spark: SparkSession, data_dir: str, text: str = NORMAL_LABEL) -> DataFrame:
+def any_field_equals_count_of(recs: DataFrame, text: str = NORMAL_LABEL) -> DataFrame:
     """Records with at least one comma field exactly equal to ``text``."""
-    recs = records(spark, data_dir, with_line=True)
     return recs.agg(F.count_if(F.array_contains(F.split("line", ",", -1), text)).alias("matching"))
 
 
+def any_field_equals_count(spark: SparkSession, data_dir: str, text: str = NORMAL_LABEL) -> DataFrame:
+    """``any_field_equals_count_of`` over the records parsed from the training log in ``data_dir``."""
+    return any_field_equals_count_of(records(spark, data_dir, with_line=True), text=text)
+
+
 def subtract_normal_lines(spark: SparkSession, data_dir: str, text: str = NORMAL_LABEL) -> DataFrame:
     """Training rows whose line equals no line containing ``text``.
 
@@ -267,15 +273,18 @@ def subtract_normal_lines(spark: SparkSession, data_dir: str, text: str = NORMAL
 
 # ------------------------------------------------- record aggregates
 
-def connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def connection_counts_of(recs: DataFrame) -> DataFrame:
     return recs.agg(F.count(F.lit(1)).alias("total"),
                     F.count_if(~is_attack()).alias("normal"),
                     F.count_if(is_attack()).alias("attack"))
 
 
-def duration_totals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``connection_counts_of`` over the records parsed from the training log in ``data_dir``."""
+    return connection_counts_of(records(spark, data_dir))
+
+
+def duration_totals_by_class_of(recs: DataFrame) -> DataFrame:
     d = F.col("duration").cast("decimal(38,0)")
     return recs.agg(
         F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias("total_duration"),
@@ -283,17 +292,25 @@ def duration_totals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(is_attack(), d)), F.lit(0)).cast("bigint").alias("attack_duration"))
 
 
-def mean_duration_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def duration_totals_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``duration_totals_by_class_of`` over the records parsed from the training log in ``data_dir``."""
+    return duration_totals_by_class_of(records(spark, data_dir))
+
+
+def mean_duration_by_class_of(recs: DataFrame) -> DataFrame:
     return (recs.groupBy(class_name().alias("class"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("duration").alias("total_duration"))
             .withColumn("mean_duration", F.col("total_duration") / F.col("n")))
 
 
-def duration_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_duration_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``mean_duration_by_class_of`` over the records parsed from the training log in ``data_dir``."""
+    return mean_duration_by_class_of(records(spark, data_dir))
+
+
+def duration_by_label_of(recs: DataFrame) -> DataFrame:
     """Count, total and mean duration per label, ranked by mean (1 = highest,
     ties by label ascending)."""
-    recs = records(spark, data_dir)
     per_label = (recs.groupBy("label")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("duration").alias("total_duration"))
                  .withColumn("mean_duration", F.col("total_duration") / F.col("n")))
@@ -302,24 +319,41 @@ def duration_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("mean_rank").cast("int").alias("mean_rank"))
 
 
+def duration_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``duration_by_label_of`` over the records parsed from the training log in ``data_dir``."""
+    return duration_by_label_of(records(spark, data_dir))
+
+
+def label_counts_of(recs: DataFrame) -> DataFrame:
+    return recs.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    return label_counts_of(records(spark, data_dir))
+
+
+def protocol_counts_of(recs: DataFrame) -> DataFrame:
+    return recs.groupBy("protocol_type").agg(F.count(F.lit(1)).alias("n"))
 
 
 def protocol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records(spark, data_dir).groupBy("protocol_type").agg(F.count(F.lit(1)).alias("n"))
+    return protocol_counts_of(records(spark, data_dir))
 
 
 def long_no_reply(recs: DataFrame, min_duration: int = 1000) -> Column:
     return (F.col("duration") > min_duration) & (F.col("dst_bytes") == 0)
 
 
-def long_no_reply_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def long_no_reply_by_protocol_of(recs: DataFrame) -> DataFrame:
     return (recs.where(long_no_reply(recs)).groupBy("protocol_type")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def long_no_reply_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``long_no_reply_by_protocol_of`` over the records parsed from the training log in ``data_dir``."""
+    return long_no_reply_by_protocol_of(records(spark, data_dir))
+
+
 TCP_LONG_NO_REPLY_STATEMENT = """
 SELECT file, line_no, duration, dst_bytes
 FROM connection_records
@@ -340,25 +374,37 @@ def long_no_reply_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         "Duration: %d, Dest. bytes: %d", "duration", "dst_bytes").alias("summary"))
 
 
-def protocol_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def protocol_attack_counts_of(recs: DataFrame) -> DataFrame:
     return (recs.groupBy("protocol_type", class_name().alias("class"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def protocol_attack_empty_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def protocol_attack_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``protocol_attack_counts_of`` over the records parsed from the training log in ``data_dir``."""
+    return protocol_attack_counts_of(records(spark, data_dir))
+
+
+def protocol_attack_empty_reply_counts_of(recs: DataFrame) -> DataFrame:
     return (recs.groupBy("protocol_type", class_name().alias("class"),
                          (F.col("dst_bytes") == 0).alias("empty_reply"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def protocol_attack_empty_reply_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``protocol_attack_empty_reply_counts_of`` over the records parsed from the training log in ``data_dir``."""
+    return protocol_attack_empty_reply_counts_of(records(spark, data_dir))
+
+
+def distinct_categories_of(recs: DataFrame) -> DataFrame:
     long = unpivot_columns(recs, [], SYMBOLIC_FIELDS)
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``distinct_categories_of`` over the records parsed from the training log in ``data_dir``."""
+    return distinct_categories_of(records(spark, data_dir))
+
+
 # Largest number of protocol values placed next to every service as a literal list.
 GRID_LITERAL_ROWS = 10_000
 
@@ -381,21 +427,29 @@ def protocol_service_grid(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("protocol_type", "service", F.coalesce("n", F.lit(0)).alias("n")))
 
 
-def first_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def first_records_of(recs: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` records by arrival, then file, then line number."""
-    recs = records(spark, data_dir, with_line=True)
     order = [F.col("arrived").asc(), F.col("file").asc(), F.col("line_no").asc()]
     return top_k(recs, n, order, "position").select("position", "file", "line_no", "line")
 
 
+def first_records(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """``first_records_of`` over the records parsed from the training log in ``data_dir``."""
+    return first_records_of(records(spark, data_dir, with_line=True), n=n)
+
+
 # ------------------------------------------------------- feature rows
 
-def connection_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def connection_feature_vectors_of(recs: DataFrame) -> DataFrame:
     return recs.select("file", "line_no", "label",
                        F.array(*[F.col(c).cast("double") for c in NUMERIC_FIELDS]).alias("features"))
 
 
+def connection_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``connection_feature_vectors_of`` over the records parsed from the training log in ``data_dir``."""
+    return connection_feature_vectors_of(records(spark, data_dir))
+
+
 def labeled_points(recs: DataFrame) -> DataFrame:
     """Label 1.0 for attack, 0.0 for normal; the 11 logistic inputs as doubles."""
     return recs.select("file", "line_no", is_attack().cast("double").alias("label"),
@@ -406,50 +460,76 @@ def connection_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled_points(records(spark, data_dir))
 
 
+connection_labeled_points_of = labeled_points
+
+
 STAT_COLUMNS = ["column_name", "mean", "variance", "stddev", "min", "max", "n", "nonzero"]
 
 
+def connection_column_stats_of(recs: DataFrame) -> DataFrame:
+    return column_stats(recs, NUMERIC_FIELDS).select(*STAT_COLUMNS)
+
+
 def connection_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_stats(records(spark, data_dir), NUMERIC_FIELDS).select(*STAT_COLUMNS)
+    return connection_column_stats_of(records(spark, data_dir))
+
+
+def connection_stats_by_label_of(recs: DataFrame) -> DataFrame:
+    return column_stats(recs, NUMERIC_FIELDS, ["label"]).select("label", *STAT_COLUMNS)
 
 
 def connection_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_stats(records(spark, data_dir), NUMERIC_FIELDS, ["label"]).select("label", *STAT_COLUMNS)
+    return connection_stats_by_label_of(records(spark, data_dir))
 
 
-def duration_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = column_stats(records(spark, data_dir), ["duration"], ["label"])
+def duration_profile_by_label_of(recs: DataFrame) -> DataFrame:
+    stats = column_stats(recs, ["duration"], ["label"])
     return stats.select("label", "mean", "stddev", "min", "max", "n")
 
 
-def distinct_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir, with_line=True)
+def duration_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duration_profile_by_label_of(records(spark, data_dir))
+
+
+def distinct_record_counts_of(recs: DataFrame) -> DataFrame:
     return (recs.groupBy("label")
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("line").alias("distinct_contents"))
             .withColumn("repeat_share", 1 - F.col("distinct_contents") / F.col("records")))
 
 
-def approx_distinct_signatures(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def distinct_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``distinct_record_counts_of`` over the records parsed from the training log in ``data_dir``."""
+    return distinct_record_counts_of(records(spark, data_dir, with_line=True))
+
+
+def approx_distinct_signatures_of(recs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per label: exact record count and a HyperLogLog++ estimate of the
     distinct line texts (relative standard deviation ``rsd``)."""
-    recs = records(spark, data_dir, with_line=True)
     return recs.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
                                      F.approx_count_distinct("line", rsd).alias("approx_distinct"))
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_distinct_signatures(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """``approx_distinct_signatures_of`` over the records parsed from the training log in ``data_dir``."""
+    return approx_distinct_signatures_of(records(spark, data_dir, with_line=True), rsd=rsd)
+
+
+def approx_duration_quantiles_of(recs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per label: duration quartiles and 99th percentile from a mergeable
     quantile summary with rank error at most 1/``accuracy``."""
-    recs = records(spark, data_dir)
     qs = F.percentile_approx("duration", [0.25, 0.5, 0.75, 0.99], accuracy)
     per = recs.groupBy("label").agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
     return per.select("label", "n", *[F.col("_q")[i].cast("double").alias(name)
                                       for i, name in enumerate(["q25", "q50", "q75", "q99"])])
 
 
-def service_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """``approx_duration_quantiles_of`` over the records parsed from the training log in ``data_dir``."""
+    return approx_duration_quantiles_of(records(spark, data_dir), accuracy=accuracy)
+
+
+def service_attack_rates_of(recs: DataFrame) -> DataFrame:
     """Services ranked by attack share (ties: more records first, then name)."""
-    recs = records(spark, data_dir)
     per = (recs.groupBy("service")
            .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_attack()).alias("attacks"))
            .withColumn("attack_share", F.col("attacks") / F.col("n")))
@@ -459,12 +539,21 @@ def service_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("share_rank").cast("int").alias("share_rank"))
 
 
-def hourly_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = records(spark, data_dir)
+def service_attack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``service_attack_rates_of`` over the records parsed from the training log in ``data_dir``."""
+    return service_attack_rates_of(records(spark, data_dir))
+
+
+def hourly_label_counts_of(recs: DataFrame) -> DataFrame:
     return (recs.groupBy(capture_hour("file").alias("capture_hour"), "label")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def hourly_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hourly_label_counts_of`` over the records parsed from the training log in ``data_dir``."""
+    return hourly_label_counts_of(records(spark, data_dir))
+
+
 def train_test_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's record count and share in the training and test logs."""
     recs = records(spark, data_dir, ("train", "test"))
@@ -505,18 +594,24 @@ def encode_connection_categories(spark: SparkSession, data_dir: str) -> DataFram
 
 # ------------------------------------------------------------ samples
 
-def sample_connections_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1,
-                                seed: int = 1234) -> DataFrame:
-    recs = records(spark, data_dir, with_line=True)
+def sample_connections_fraction_of(recs: DataFrame, fraction: float = 0.1, seed: int = 1234) -> DataFrame:
     return sample_fraction(recs, fraction, seed, ["file", "line_no"]).select("file", "line_no", "line")
 
 
-def sample_connections_fixed(spark: SparkSession, data_dir: str, n: int = 40_000,
-                             seed: int = 1234) -> DataFrame:
-    recs = records(spark, data_dir, with_line=True)
+def sample_connections_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 1234) -> DataFrame:
+    """``sample_connections_fraction_of`` over the records parsed from the training log in ``data_dir``."""
+    return sample_connections_fraction_of(records(spark, data_dir, with_line=True), fraction=fraction, seed=seed)
+
+
+def sample_connections_fixed_of(recs: DataFrame, n: int = 40_000, seed: int = 1234) -> DataFrame:
     return sample_fixed_size(recs.select("file", "line_no", "line"), n, seed, ["file", "line_no"])
 
 
+def sample_connections_fixed(spark: SparkSession, data_dir: str, n: int = 40_000, seed: int = 1234) -> DataFrame:
+    """``sample_connections_fixed_of`` over the records parsed from the training log in ``data_dir``."""
+    return sample_connections_fixed_of(records(spark, data_dir, with_line=True), n=n, seed=seed)
+
+
 def normal_share_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                           n: int = 40_000, seed: int = 1234) -> DataFrame:
     """Share of normal records estimated from a Bernoulli sample and from a
