@@ -133,6 +133,9 @@ def claim_category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_dictionary(claims(spark, data_dir, "train"))
 
 
+claim_category_dictionary_of = category_dictionary
+
+
 def encode_long(values: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Codes for (…, value) rows: the dictionary code, or the dictionary size
     for a value not in it, as a plain double."""
@@ -142,12 +145,15 @@ def encode_long(values: DataFrame, dictionary: DataFrame) -> DataFrame:
             .withColumn("code", F.coalesce(F.col("code"), size).cast("double")))
 
 
-def encode_claim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_claim_categories_of(train: DataFrame, score: DataFrame) -> DataFrame:
     """Codes of the 116 category columns of every scoring claim from the
     shared training dictionary."""
-    dictionary = category_dictionary(claims(spark, data_dir, "train"))
-    values = category_values(claims(spark, data_dir, "score"), ["id"])
-    return encode_long(values, dictionary).select("id", "column_name", "value", "code")
+    values = category_values(score, ["id"])
+    return encode_long(values, category_dictionary(train)).select("id", "column_name", "value", "code")
+
+
+def encode_claim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encode_claim_categories_of(claims(spark, data_dir, "train"), claims(spark, data_dir, "score"))
 
 
 def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_code") -> DataFrame:
@@ -168,11 +174,15 @@ def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_cod
 
 
 def claims_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims_unseen_categories_of(claims(spark, data_dir, "train"), claims(spark, data_dir, "score"))
+
+
+def claims_unseen_categories_of(train: DataFrame, score: DataFrame) -> DataFrame:
     """(column, value) pairs of scoring claims that the same column never
     shows in training claims, with how many scoring claims have them and
     whether the value is in the shared dictionary at all."""
-    train_long = category_values(claims(spark, data_dir, "train"))
-    score_long = category_values(claims(spark, data_dir, "score"))
+    train_long = category_values(train)
+    score_long = category_values(score)
     seen = train_long.select("column_name", "value").distinct()
     score_counts = score_long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("score_n"))
     unseen = score_counts.join(seen, ["column_name", "value"], "left_anti")
@@ -184,13 +194,21 @@ def claims_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- statistics
 
-def claim_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = column_stats(claims(spark, data_dir, "train"), CONTINUOUS_COLUMNS + ["loss"])
+def claim_column_stats_of(train: DataFrame) -> DataFrame:
+    stats = column_stats(train, CONTINUOUS_COLUMNS + ["loss"])
     return stats.select("column_name", "n", "nulls", "mean", "variance", "stddev", "min", "max")
 
 
+def claim_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claim_column_stats_of(claims(spark, data_dir, "train"))
+
+
 def claims_loss_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = category_values(claims(spark, data_dir, "train"), ["loss"])
+    return claims_loss_by_category_of(claims(spark, data_dir, "train"))
+
+
+def claims_loss_by_category_of(train: DataFrame) -> DataFrame:
+    long = category_values(train, ["loss"])
     return (long.groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("loss").alias("total_loss"))
             .withColumn("mean_loss", F.col("total_loss") / F.col("n")))
@@ -200,10 +218,14 @@ def split_column(seed: int = SPLIT_SEED) -> Column:
     return F.when(uniform(seed, "id") < F.lit(SPLIT_WEIGHTS["train"]), F.lit("train")).otherwise(F.lit("holdout"))
 
 
-def split_claims(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+def split_claims_of(train: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Each training claim in 'train' (70%) or 'holdout' (30%), decided by a
     hash of its id, so reruns and other layouts give the same split."""
-    return claims(spark, data_dir, "train").select("id", split_column(seed).alias("split"))
+    return train.select("id", split_column(seed).alias("split"))
+
+
+def split_claims(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    return split_claims_of(claims(spark, data_dir, "train"), seed)
 
 
 # ---------------------------------------------------------------- model

@@ -31,3 +31,24 @@ def test_query_over_typed_table(spark, loaded, name):
     direct = getattr(connections, name)(spark, data_dir)
     over_table = getattr(connections, name + "_of")(table)
     assert rows_of(over_table) == rows_of(direct)
+
+
+CLAIM_QUERIES = {"claim_category_dictionary": ("train",), "claim_column_stats": ("train",),
+                 "claims_loss_by_category": ("train",), "split_claims": ("train",),
+                 "encode_claim_categories": ("train", "score"),
+                 "claims_unseen_categories": ("train", "score")}
+
+
+@pytest.mark.parametrize("name", sorted(CLAIM_QUERIES))
+def test_claim_query_over_written_claims(spark, data_root, name):
+    from tessera.plans import claims
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="claims-")
+    tables = {}
+    for source in CLAIM_QUERIES[name]:
+        claims.claims(spark, data_dir, source).write.parquet(os.path.join(folder, source))
+        tables[source] = spark.read.parquet(os.path.join(folder, source))
+    direct = getattr(claims, name)(spark, data_dir)
+    over_tables = getattr(claims, name + "_of")(*[tables[s] for s in CLAIM_QUERIES[name]])
+    assert rows_of(over_tables) == rows_of(direct)
