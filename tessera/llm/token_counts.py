@@ -21,7 +21,7 @@ from tessera.sources.tables import read_table
 # Pre-tokens in the broadcast table, and the documents it is drawn from.  Both
 # change the speed only: whatever is missing is encoded by the workers.
 FREQUENT_PRE_TOKENS = 50_000
-SAMPLED_DOCUMENTS = 2_000
+SAMPLED_DOCUMENTS = 1_000
 
 # Lengths a worker keeps before it starts its cache anew.
 CACHED_PRE_TOKENS = 400_000
@@ -61,22 +61,14 @@ class _Lengths(dict):
 
 def frequent_lengths(texts: DataFrame, definition: str, size: int = FREQUENT_PRE_TOKENS,
                      documents: int = SAMPLED_DOCUMENTS) -> dict[str, int]:
-    """Token counts of the most frequent pre-tokens in a few documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(_find_pre_tokens(text))
-        top = [pre_token for pre_token, _ in seen.most_common(size)]
-        lengths = [len(encoder(definition).encode_ordinary(p)) for p in top]
-        yield pa.record_batch([pa.array(top, pa.string()), pa.array(lengths, pa.int32())],
-                              ["pre_token", "length"])
-
-    sample = (texts.select(F.substring("text", 1, SAMPLED_CHARACTERS).alias("text"))
-              .where("text is not null").limit(documents).coalesce(1))
-    rows = sample.mapInArrow(count, "pre_token string, length int").collect()
-    return {r.pre_token: r.length for r in rows}
+    """Token counts of the most frequent pre-tokens in a few documents; only
+    the partitions that hold these are read."""
+    start = F.substring("text", 1, SAMPLED_CHARACTERS).alias("text")
+    seen = Counter()
+    for row in texts.where("text is not null").select(start).take(documents):
+        seen.update(_find_pre_tokens(row.text))
+    encode = encoder(definition).encode_ordinary
+    return {pre_token: len(encode(pre_token)) for pre_token, _ in seen.most_common(size)}
 
 
 def count_tokens(documents: DataFrame, definition: str) -> DataFrame:
