@@ -196,7 +196,8 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     lines = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
     text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    cleaned = keyed.join(removed, ROW, "left").withColumn(
+    # How much is removed has no bound, so it is never broadcast.
+    cleaned = keyed.join(removed.hint("merge"), ROW, "left").withColumn(
         "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(
