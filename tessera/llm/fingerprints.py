@@ -110,6 +110,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     ordered = Bucketizer(splits=splits, inputCol="at", outputCol="range",
                          handleInvalid="keep").transform(ordered)
+    ordered = ordered.withColumn("range", F.coalesce("range", F.lit(float(len(splits)))))
     heads = ordered.groupBy("range").agg(F.min("at").alias("at")).orderBy("range").collect()
     if not heads:
         return documents.select("doc_id", "text", F.col("text").alias("next_text"))

@@ -28,6 +28,7 @@ MAX_DIFFERING_BITS = 2
 
 # Identifies a row while lines are apart: equal rows share it.
 ROW = "_row_key"
+REMOVED = "_removed_lines"
 
 
 def line_simhashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -192,13 +193,13 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     Rows with equal id and text count as one and get the same result.
     """
     keyed = documents.withColumn(ROW, F.xxhash64("doc_id", "text"))
-    removed = written(repeated_lines(keyed), "removed-lines")
+    removed = written(repeated_lines(keyed).withColumnRenamed("removed", REMOVED), "removed-lines")
     lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), REMOVED)
     text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
     # How much is removed has no bound, so it is never broadcast.
     cleaned = keyed.join(removed.hint("merge"), ROW, "left").withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(text))
+        "text", F.when(F.col(REMOVED).isNull(), F.col("text")).otherwise(text))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(
             documents.schema["n_chars"].dataType))
