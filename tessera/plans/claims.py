@@ -283,6 +283,31 @@ def run_claims_loss_regression(spark: SparkSession, data_dir: str, output: str |
             "mean_predictor_mse": baseline}
 
 
+def claims_loss_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the loss forest next to that of always predicting the
+    mean training loss; both are null when a split has no claims."""
+    train_claims = claims(spark, data_dir, "train").withColumn("split", split_column())
+    features = written_features(train_claims)
+    fitting, holdout = (features.where(F.col("split") == s) for s in ("train", "holdout"))
+    sizes = features.agg(F.count_if(F.col("split") == "train").alias("train_n"),
+                         F.count_if(F.col("split") == "holdout").alias("holdout_n"))
+    if 0 in sizes.first():
+        return sizes.select("*", *[F.lit(None).cast("double").alias(c) for c in ("forest_mse", "mean_mse")])
+    scored = fit_loss_model(fitting).transform(holdout).crossJoin(
+        F.broadcast(fitting.agg(F.avg("loss").alias("mean_loss"))))
+    errors = scored.agg(F.avg(F.pow(F.col("loss") - F.col("prediction"), 2)).alias("forest_mse"),
+                        F.avg(F.pow(F.col("loss") - F.col("mean_loss"), 2)).alias("mean_mse"))
+    return sizes.crossJoin(errors)
+
+
+def written_features(train_claims: DataFrame) -> DataFrame:
+    """Model features of the claims, written once and read back by each pass."""
+    target = scratch_path(train_claims.sparkSession, "claim-features")
+    features = model_features(train_claims, category_dictionary(train_claims.drop("split")))
+    features.write.parquet(target)
+    return train_claims.sparkSession.read.schema(features.schema).parquet(target)
+
+
 def claims_loss_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted loss for every scoring claim, read back from the exported CSV."""
     return run_claims_loss_regression(spark, data_dir)["scores"]

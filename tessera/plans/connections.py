@@ -108,10 +108,17 @@ def parsed_lines(spark: SparkSession, data_dir: str, sources=("train",)) -> Data
     return parse_lines(distinct_lines(log_lines(spark, data_dir, sources)))
 
 
-def records(spark: SparkSession, data_dir: str, sources=("train",), with_line: bool = False) -> DataFrame:
-    """Valid records, each (file, line_no) once, in the declared schema."""
+def records(spark: SparkSession, data_dir: str, sources=("train",), with_line: bool = False,
+            where: Column | None = None) -> DataFrame:
+    """Valid records, each (file, line_no) once, in the declared schema; only
+    those that meet ``where``, if given.
+
+    Copies of a line are equal, so they are dropped last: only the columns a
+    query uses, of the records it keeps, are shuffled."""
     cols = RECORD_COLUMNS + (["line"] if with_line else [])
-    return parsed_lines(spark, data_dir, sources).where("valid").select(*cols)
+    valid = parse_lines(log_lines(spark, data_dir, sources)).where("valid")
+    kept = valid if where is None else valid.where(where)
+    return distinct_lines(kept.select(*cols))
 
 
 def is_attack(label: str = "label") -> Column:
@@ -267,8 +274,8 @@ def subtract_normal_lines(spark: SparkSession, data_dir: str, text: str = NORMAL
     set difference is decided by each row's own text: a filter gives it
     without shuffling rows to compare them (``operators.sets.subtract_rows``
     is the general anti-join form)."""
-    lines = distinct_lines(log_lines(spark, data_dir))
-    return lines.where(~F.col("line").contains(text)).select("file", "line_no", "line")
+    other = log_lines(spark, data_dir).where(~F.col("line").contains(text))
+    return distinct_lines(other.select("file", "line_no", "line"))
 
 
 # ------------------------------------------------- record aggregates
@@ -340,18 +347,18 @@ def protocol_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return protocol_counts_of(records(spark, data_dir))
 
 
-def long_no_reply(recs: DataFrame, min_duration: int = 1000) -> Column:
+def long_no_reply(min_duration: int = 1000) -> Column:
     return (F.col("duration") > min_duration) & (F.col("dst_bytes") == 0)
 
 
 def long_no_reply_by_protocol_of(recs: DataFrame) -> DataFrame:
-    return (recs.where(long_no_reply(recs)).groupBy("protocol_type")
+    return (recs.where(long_no_reply()).groupBy("protocol_type")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def long_no_reply_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """``long_no_reply_by_protocol_of`` over the records parsed from the training log in ``data_dir``."""
-    return long_no_reply_by_protocol_of(records(spark, data_dir))
+    return long_no_reply_by_protocol_of(records(spark, data_dir, where=long_no_reply()))
 
 
 TCP_LONG_NO_REPLY_STATEMENT = """
@@ -362,9 +369,9 @@ WHERE protocol_type = 'tcp' AND duration > 1000 AND dst_bytes = 0
 
 
 def tcp_long_no_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long TCP connections with no reply bytes, answered in SQL over the
-    records registered as the view ``connection_records``."""
-    records(spark, data_dir).createOrReplaceTempView("connection_records")
+    """Long TCP connections with no reply bytes, answered in SQL over the long
+    unanswered records registered as the view ``connection_records``."""
+    records(spark, data_dir, where=long_no_reply()).createOrReplaceTempView("connection_records")
     return spark.sql(TCP_LONG_NO_REPLY_STATEMENT)
 
 
@@ -555,7 +562,8 @@ def hourly_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label's record count and share in the training and test logs."""
+    """Each label's record count and share in the training and test logs; the
+    shares of a log without records are null."""
     recs = records(spark, data_dir, ("train", "test"))
     per = recs.groupBy("label").agg(
         F.count_if(F.col("source") == "train").alias("train_n"),
@@ -563,8 +571,8 @@ def train_test_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = per.agg(F.sum("train_n").alias("t"), F.sum("test_n").alias("s"))
     return per.select(
         "label", "train_n", "test_n",
-        (F.col("train_n") / totals.select("t").scalar()).alias("train_share"),
-        (F.col("test_n") / totals.select("s").scalar()).alias("test_share"))
+        F.try_divide("train_n", totals.select("t").scalar()).alias("train_share"),
+        F.try_divide("test_n", totals.select("s").scalar()).alias("test_share"))
 
 
 def unseen_test_categories(spark: SparkSession, data_dir: str) -> DataFrame:

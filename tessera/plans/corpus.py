@@ -66,13 +66,14 @@ def token_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled line table (category, msg_id, path, line_no, text)
-    to a fresh folder, partitioned by category, and return it.  Empty lines
-    stay; a cross-posted message appears under each of its categories."""
+    to a fresh folder and return it.  Empty lines stay; a cross-posted message
+    appears under each of its categories.  ``category`` is an ordinary column:
+    as a partition folder, ``007`` would come back as a number."""
     target = scratch_path(spark, "corpus-lines")
     labelled = corpus_lines(spark, data_dir).select("category", "msg_id", "path", "line_no",
                                                     F.col("line").alias("text"))
-    labelled.write.partitionBy("category").parquet(target)
-    return spark.read.parquet(target).select("category", "msg_id", "path", "line_no", "text")
+    labelled.write.parquet(target)
+    return spark.read.schema(labelled.schema).parquet(target)
 
 
 def tokenized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +239,10 @@ def top_terms_per_line(spark: SparkSession, data_dir: str, k: int = 100) -> Data
 
 def presence_vector(df: DataFrame, terms_col: str, vocabulary: list[str], out: str) -> DataFrame:
     """0/1 doubles over an ordered vocabulary: position i is 1.0 when
-    vocabulary[i] occurs in ``terms_col``; other terms are ignored."""
+    vocabulary[i] occurs in ``terms_col``; other terms are ignored.  An empty
+    vocabulary gives empty vectors."""
+    if not vocabulary:
+        return df.withColumn(out, F.array().cast("array<double>"))
     model = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=terms_col, outputCol="_vec", binary=True)
     return model.transform(df).withColumn(out, vector_to_array("_vec")).drop("_vec")
 
@@ -260,31 +264,25 @@ def bigram_presence_vectors(spark: SparkSession, data_dir: str, k: int = 100) ->
     return presence_vector(lines, "bigrams", vocab, "vector").select("path", "line_no", "vector")
 
 
-# Tokens each Word2Vec training task should see.  Spark trains one model per
-# partition and averages them, so small inputs train better in few partitions;
-# large inputs still spread over up to the session's parallelism.
-TOKENS_PER_WORD2VEC_TASK = 1_000_000
+# Tasks that train word vectors side by side.  Spark averages their models, so
+# the number is part of the result and does not follow the input or the
+# cluster; raise it for corpora of many million tokens.
+WORD2VEC_PARTITIONS = 1
 
 
-def word2vec_partitions(lines: DataFrame, tokens_col: str = "tokens") -> int:
-    """Training partitions for ``lines``: one per ``TOKENS_PER_WORD2VEC_TASK``
-    tokens, at least 1 and at most the default parallelism."""
-    tokens = lines.agg(F.sum(F.size(tokens_col))).first()[0] or 0
-    cap = lines.sparkSession.sparkContext.defaultParallelism
-    return int(max(1, min(cap, -(-tokens // TOKENS_PER_WORD2VEC_TASK))))
-
-
-def word2vec(size: int, tokens_col: str, out: str, partitions: int, seed: int = 42,
-             min_count: int = 2, passes: int = 10) -> Word2Vec:
+def word2vec(size: int, tokens_col: str, out: str, partitions: int = WORD2VEC_PARTITIONS,
+             seed: int = 42, min_count: int = 2, passes: int = 10) -> Word2Vec:
+    """The word vector estimator.  The driver and every task hold one vector
+    for each word with at least ``min_count`` occurrences; raise it if these
+    don't fit."""
     return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens_col, outputCol=out,
                     numPartitions=partitions, maxIter=passes)
 
 
 def fit_word_vectors(lines: DataFrame, tokens_col: str = "tokens", size: int = 200, seed: int = 42,
-                     partitions: int | None = None) -> Word2VecModel:
+                     partitions: int = WORD2VEC_PARTITIONS) -> Word2VecModel:
     """Word2Vec trained on the token arrays."""
-    parts = partitions or word2vec_partitions(lines, tokens_col)
-    return word2vec(size, tokens_col, "_embedding", parts, seed).fit(lines.select(tokens_col))
+    return word2vec(size, tokens_col, "_embedding", partitions, seed).fit(lines.select(tokens_col))
 
 
 def mean_vectors(model: Word2VecModel, df: DataFrame, terms_col: str, out: str) -> DataFrame:

@@ -71,7 +71,7 @@ def integer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ints = integers(spark, data_dir)
     total = F.sum(F.col("value").cast("decimal(38,0)"))
     return ints.agg(F.count(F.lit(1)).alias("n_values"), F.max("value").alias("max_value"),
-                    (total / F.count(F.lit(1))).cast("double").alias("mean_value"),
+                    (total.cast("double") / F.count(F.lit(1))).alias("mean_value"),
                     F.count_distinct("value").alias("distinct_values"))
 
 

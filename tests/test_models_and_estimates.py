@@ -57,9 +57,10 @@ def test_text_counts_classifier_beats_majority(spark, sf_dir):
 def test_text_feature_matrix_shapes(spark, small_dir):
     m = corpus.text_feature_matrix(spark, small_dir)
     row = m.first()
+    words = corpus.top_words(spark, small_dir).count()
+    pairs = corpus.top_bigrams(spark, small_dir).count()
     assert (len(row["words"]), len(row["bigrams"]), len(row["embedding"]), len(row["features"])) == \
-        (min(200, len(row["words"])), min(100, len(row["bigrams"])), 200,
-         len(row["words"]) + len(row["bigrams"]) + 200)
+        (words, pairs, 200, words + pairs + 200)
     assert m.count() == corpus.token_lines(spark, small_dir).count()
     bad = m.where(~F.forall("embedding", lambda x: ~F.isnan(x))).count()
     assert bad == 0
