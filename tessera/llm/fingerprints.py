@@ -105,7 +105,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                                (-F.col("doc_id")).cast("double").alias("at"))
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = ordered.agg(F.percentile_approx("at", [i / ranges for i in range(1, ranges)], 100_000)
+    cuts = ordered.agg(F.percentile_approx("at", [i / ranges for i in range(1, ranges)], 4 * ranges)
                        ).first()[0]
     splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     ordered = Bucketizer(splits=splits, inputCol="at", outputCol="range",
