@@ -1,38 +1,37 @@
 """Structured Streaming over connection-log line files as they arrive.
 
 The source is a landing folder that receives Parquet files of raw lines
-(``file, line_no, arrived, line``), oldest arrivals first.  Each job runs as
-one or more streaming queries with their own checkpoint folders, so a query
-stopped at any point resumes from its last committed offsets and state:
-
-* ``start_ingest`` appends typed records and quarantined lines to two
-  file sinks (Spark's file sink commits each batch exactly once).
-  Re-delivered lines are dropped by streaming deduplication on
-  (file, line_no, arrived): copies of a line carry the same arrival time,
-  and the watermark on ``arrived`` lets old keys leave the state store.
-* ``start_label_counts`` keeps running counts per label.  Each batch's
-  changed counts are written to their own ``batch_id`` folder (a replayed
-  batch overwrites its folder), and the current count of a label is the
-  largest count written for it, since counts only grow.
-* ``start_hourly_label_counts`` counts records per capture hour (the event
-  time named in the file path) and label.  Files arriving more than three
-  hours after their capture hour go to a side output instead; the watermark
-  on the capture hour closes an hour once the lateness bound has passed.
+(``file, line_no, arrived, line``), in any order and possibly twice.  One
+streaming query (``start_ingest``) handles each batch in three steps:
+
+* lines whose (file, line_no) is already stored are dropped, however late
+  they come, so no lateness bound can lose a line;
+* the new lines are parsed and written under the batch's number, valid
+  records and quarantined lines alike;
+* their counts per label, and per capture hour and label, are written under
+  the same number.
+
+A batch that was interrupted runs again and overwrites its own folders, and
+counts are summed when read, so every line counts once.  While a batch is
+being written or repeated, readers may see it in part.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.connections import RECORD_COLUMNS, capture_hour, parse_lines
+from tessera.plans.connections import (FIELD_NAMES, INTEGER_FIELDS, RATE_FIELDS, RECORD_COLUMNS,
+                                       capture_hour, parse_lines)
 
 LINE_SCHEMA = "file string, line_no int, arrived timestamp_ntz, line string"
-# How far arrival times may run backwards between batches of one stream.
-# Lines older than the newest arrival minus this slack are treated as
-# already seen, so input must land in arrival order within the slack.
-ARRIVAL_SLACK = "6 hours"
+_TYPES = {**dict.fromkeys(INTEGER_FIELDS, "bigint"), **dict.fromkeys(RATE_FIELDS, "double")}
+STORED_SCHEMA = (LINE_SCHEMA + ", valid boolean, reason string, "
+                 + ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in FIELD_NAMES)
+                 + ", batch_id bigint, capture_day string")
+LABEL_COUNTS_SCHEMA = "label string, n bigint"
+HOURLY_COUNTS_SCHEMA = "capture_hour timestamp_ntz, label string, n bigint"
 # A file is late when it arrives more than this after its capture hour.
 LATENESS_BOUND = "3 hours"
 STREAM_COLUMNS = [c for c in RECORD_COLUMNS if c != "source"]
@@ -46,92 +45,80 @@ def arriving_lines(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def _unique_lines(lines: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Drop re-delivered lines.  Watermarks need zoned timestamps, so the
-    arrival time is also carried as one for the state store."""
-    stamped = lines.withColumn("_arrived_at", F.col("arrived").cast("timestamp"))
-    return (stamped.withWatermark("_arrived_at", slack)
-            .dropDuplicates(["file", "line_no", "_arrived_at"]).drop("_arrived_at"))
+def stored_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Every line stored so far, parsed, with its ``batch_id``."""
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{target}/lines")
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+def _new_lines(batch: DataFrame, target: str, batch_id: int) -> DataFrame:
+    """The lines of a batch that no earlier batch stored, each once.  Only the
+    keys of the batch's own capture days and files are looked at."""
+    day = F.coalesce(F.date_format(capture_hour(), "yyyy-MM-dd"), F.lit("none"))
+    lines = batch.withColumn("capture_day", day).dropDuplicates(["file", "line_no"])
+    if batch_id == 0:
+        return lines
+    files = batch.select("file", day.alias("capture_day")).distinct()
+    days = [r["capture_day"] for r in files.select("capture_day").distinct().collect()]
+    stored = (stored_lines(batch.sparkSession, target)
+              .where((F.col("batch_id") < batch_id) & F.col("capture_day").isin(days))
+              .select(F.col("file").alias("stored_file"), F.col("line_no").alias("stored_no")))
+    stored = stored.join(files, F.col("stored_file").eqNullSafe(F.col("file")), "left_semi")
+    return lines.join(stored, F.col("file").eqNullSafe(F.col("stored_file"))
+                      & F.col("line_no").eqNullSafe(F.col("stored_no")), "left_anti")
 
 
-def start_ingest(spark: SparkSession, landing: str, target: str, checkpoints: str,
-                 available_now: bool = True, files_per_batch: int | None = None) -> list[StreamingQuery]:
-    """Start the record and quarantine sinks; returns both queries."""
-    parsed = parse_lines(_unique_lines(arriving_lines(spark, landing, files_per_batch)))
-    records = parsed.where("valid").select(*STREAM_COLUMNS)
-    quarantine = parsed.where(~F.col("valid")).select("file", "line_no", "arrived", "line", "reason")
-    queries = []
-    for name, frame in (("records", records), ("quarantine", quarantine)):
-        writer = (frame.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{target}/{name}")
-                  .option("checkpointLocation", f"{checkpoints}/{name}"))
-        queries.append(_trigger(writer, available_now).start())
-    return queries
+def is_late() -> Column:
+    """Whether a line's file arrived too long after its capture hour."""
+    return F.col("arrived") > capture_hour() + F.expr(f"INTERVAL {LATENESS_BOUND}")
+
+
+def _write_counts(lines: DataFrame, target: str, batch_id: int) -> None:
+    records = lines.where("valid")
+    hourly = records.where(~is_late()).groupBy(capture_hour().alias("capture_hour"), "label")
+    for name, groups in (("label_counts", records.groupBy("label")), ("hourly_counts", hourly)):
+        counts = groups.agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{target}/{name}/batch_id={batch_id}")
+
+
+def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                 available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Store the lines landing in ``landing``, and their counts, under ``target``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (parse_lines(_new_lines(batch, target, batch_id)).write.mode("overwrite")
+         .partitionBy("capture_day").parquet(f"{target}/lines/batch_id={batch_id}"))
+        stored = stored_lines(batch.sparkSession, target).where(F.col("batch_id") == batch_id)
+        _write_counts(stored, target, batch_id)
+
+    writer = (arriving_lines(spark, landing, files_per_batch).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.trigger(**trigger).start()
 
 
 def ingested_records(spark: SparkSession, target: str) -> DataFrame:
-    """The record table written by ``start_ingest`` (committed batches only)."""
-    return spark.read.parquet(f"{target}/records").select(*STREAM_COLUMNS)
+    """The valid records."""
+    return stored_lines(spark, target).where("valid").select(*STREAM_COLUMNS)
 
 
 def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/quarantine")
+    """The lines that are no records, with the reason."""
+    return (stored_lines(spark, target).where(~F.col("valid"))
+            .select("file", "line_no", "arrived", "line", "reason"))
 
 
-def _versioned_writer(target: str):
-    """foreachBatch writer putting each batch's changed rows in its own
-    folder; a replayed batch overwrites the same folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-    return write
+def late_records(spark: SparkSession, target: str) -> DataFrame:
+    """The records of late files, which the hourly counts leave out."""
+    return ingested_records(spark, target).where(is_late())
 
 
-def latest_counts(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Current counts from the versioned updates: the largest count written
-    for each key (counts only grow)."""
-    updates = spark.read.parquet(target)
-    return updates.groupBy(*keys).agg(F.max("n").alias("n"))
+def label_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Records per label."""
+    counts = spark.read.schema(LABEL_COUNTS_SCHEMA).parquet(f"{target}/label_counts")
+    return counts.groupBy("label").agg(F.sum("n").alias("n"))
 
 
-def start_label_counts(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Running record counts per label, updated every batch."""
-    parsed = parse_lines(_unique_lines(arriving_lines(spark, landing, files_per_batch)))
-    counts = parsed.where("valid").groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(target))
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
-
-
-def label_counts_table(spark: SparkSession, target: str) -> DataFrame:
-    return latest_counts(spark, target, ["label"])
-
-
-def start_hourly_label_counts(spark: SparkSession, landing: str, target: str, late_target: str,
-                              checkpoints: str, available_now: bool = True,
-                              files_per_batch: int | None = None) -> list[StreamingQuery]:
-    """Counts per (capture hour, label) of on-time files, plus a side output
-    of the records of late files."""
-    lines = arriving_lines(spark, landing, files_per_batch).withColumn("capture_hour", capture_hour("file"))
-    late = F.col("arrived") > F.col("capture_hour") + F.expr(f"INTERVAL {LATENESS_BOUND}")
-    late_records = (parse_lines(_unique_lines(lines.where(late))).where("valid")
-                    .select("capture_hour", *STREAM_COLUMNS))
-    on_time = (lines.where(~late).withColumn("_hour_at", F.col("capture_hour").cast("timestamp"))
-               .withWatermark("_hour_at", LATENESS_BOUND)
-               .dropDuplicates(["file", "line_no", "_hour_at"]))
-    counts = (parse_lines(on_time).where("valid")
-              .groupBy("_hour_at", "capture_hour", "label").agg(F.count(F.lit(1)).alias("n"))
-              .drop("_hour_at"))
-    count_writer = (counts.writeStream.outputMode("update").foreachBatch(_versioned_writer(target))
-                    .option("checkpointLocation", f"{checkpoints}/counts"))
-    late_writer = (late_records.writeStream.format("parquet").outputMode("append")
-                   .option("path", late_target).option("checkpointLocation", f"{checkpoints}/late"))
-    return [_trigger(count_writer, available_now).start(), _trigger(late_writer, available_now).start()]
-
-
-def hourly_label_counts_table(spark: SparkSession, target: str) -> DataFrame:
-    return latest_counts(spark, target, ["capture_hour", "label"])
+def hourly_label_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Records of on-time files per capture hour and label."""
+    counts = spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(f"{target}/hourly_counts")
+    return counts.groupBy("capture_hour", "label").agg(F.sum("n").alias("n"))

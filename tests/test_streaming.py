@@ -1,6 +1,6 @@
-"""Streaming jobs on a landing folder filled by the test: results after a
-stop, a restart and a second delivery equal the batch results.  The log
-lines are made up for the test."""
+"""The streaming job on a landing folder filled by the test: results equal the
+batch results after files out of order, a second delivery, and a stop in the
+middle of a batch.  The log lines are made up for the test."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tessera.plans import connections
@@ -22,7 +24,7 @@ def _files(spark):
     for g in range(4):
         rows = []
         for f in range(2):
-            hour = base + dt.timedelta(hours=g)
+            hour = base + dt.timedelta(hours=9 * g)
             name = f"train/{hour:%Y-%m-%d/%H}/s0{f}-p000-0000{g}.log.gz"
             # the last group of the second sensor arrives five hours late
             arrived = hour + dt.timedelta(hours=5 if (g == 3 and f == 1) else 0, minutes=20)
@@ -34,48 +36,46 @@ def _files(spark):
     return groups
 
 
-def _run(spark, groups, start):
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    landing = os.path.join(work, "landing")
-    for g in groups[:2]:
-        g.orderBy("arrived").coalesce(1).write.mode("append").parquet(landing)
-    for q in start(landing, work):
-        q.awaitTermination()
-    for g in groups[2:] + [groups[1]]:
-        g.orderBy("arrived").coalesce(1).write.mode("append").parquet(landing)
-    for q in start(landing, work):
-        q.awaitTermination()
-    return work
-
-
-def _batch_records(spark, groups):
+def _batch_records(groups):
     lines = groups[0]
     for g in groups[1:]:
         lines = lines.unionByName(g)
     return connections.parse_lines(connections.distinct_lines(lines)).where("valid")
 
 
-def test_ingest_and_label_counts_survive_restart(spark):
+def test_no_line_is_lost_or_counted_twice(spark, monkeypatch):
     groups = _files(spark)
-    expected = _batch_records(spark, groups)
-    work = _run(spark, groups, lambda landing, w: stream.start_ingest(
-        spark, landing, f"{w}/out", f"{w}/ckpt", files_per_batch=1))
-    got = stream.ingested_records(spark, f"{work}/out")
-    assert got.count() == expected.count()
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing, target = os.path.join(work, "landing"), os.path.join(work, "out")
+
+    def run():
+        stream.start_ingest(spark, landing, target, f"{work}/offsets", files_per_batch=3).awaitTermination()
+
+    # The newest files land first, the others 9 to 27 hours behind them.
+    groups[3].write.mode("append").parquet(landing)
+    run()
+    for g in (groups[1], groups[0], groups[3], groups[2], groups[1]):
+        g.write.mode("append").parquet(landing)
+    write_counts = stream._write_counts
+
+    def stop_between_writes(lines, target, batch_id):
+        if batch_id > 1:
+            raise RuntimeError("stopped")
+        write_counts(lines, target, batch_id)
+
+    monkeypatch.setattr(stream, "_write_counts", stop_between_writes)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.undo()
+    run()
+
+    expected = _batch_records(groups)
+    got = stream.ingested_records(spark, target)
+    assert got.count() == expected.count() == 32
     assert got.exceptAll(expected.select(*stream.STREAM_COLUMNS)).count() == 0
-    assert stream.ingested_quarantine(spark, f"{work}/out").count() == 8
-
-    work = _run(spark, groups, lambda landing, w: [stream.start_label_counts(
-        spark, landing, f"{w}/counts", f"{w}/ckpt", files_per_batch=1)])
-    counts = {r["label"]: r["n"] for r in stream.label_counts_table(spark, f"{work}/counts").collect()}
+    assert stream.ingested_quarantine(spark, target).count() == 8
+    counts = {r["label"]: r["n"] for r in stream.label_counts(spark, target).collect()}
     assert counts == {r["label"]: r["count"] for r in expected.groupBy("label").count().collect()}
-
-
-def test_hourly_counts_leave_late_files_out(spark):
-    groups = _files(spark)
-    work = _run(spark, groups, lambda landing, w: stream.start_hourly_label_counts(
-        spark, landing, f"{w}/counts", f"{w}/late", f"{w}/ckpt", files_per_batch=1))
-    counts = stream.hourly_label_counts_table(spark, f"{work}/counts")
-    assert counts.agg(F.sum("n")).first()[0] == 7 * 4
-    late = spark.read.parquet(f"{work}/late")
+    assert stream.hourly_label_counts(spark, target).agg(F.sum("n")).first()[0] == 7 * 4
+    late = stream.late_records(spark, target)
     assert late.count() == 4 and late.select("file").distinct().count() == 1
