@@ -18,12 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Mark ``df`` for broadcast when it is proven small; otherwise return it
     unchanged, so the join falls back to a shuffle (sort-merge) join."""
     return F.broadcast(df) if fits(df, max_rows) else df
-
-
-def bounded_values(df: DataFrame, col: str, max_rows: int) -> list | None:
-    """The values of one column when there are at most ``max_rows`` of them,
-    else None (the caller then uses a join instead of a literal list)."""
-    rows = df.select(col).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return [r[0] for r in rows]

@@ -14,7 +14,7 @@ with the smallest (file, line_no) is kept.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,6 @@ SPLIT_SEED = 2024
 SPLIT_WEIGHTS = {"train": 0.7, "holdout": 0.3}
 # Value used for a missing continuous field in model features.
 MISSING_VALUE = -1.0
-# Largest dictionary applied as an in-expression lookup map (shipped with the
-# plan to every task); larger ones are applied with a join.
-DICTIONARY_MAP_ROWS = 10_000
-
 ID_PATTERN = "\\A[0-9]+\\z"
 CATEGORY_PATTERN = "\\A[A-Z]+\\z"
 DECIMAL_PATTERN = "\\A([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
@@ -101,6 +97,14 @@ def claims(spark: SparkSession, data_dir: str, source: str = "train") -> DataFra
     return parse_claim_lines(chosen, source).select(*columns_of(source))
 
 
+def ingest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed claims of both tables, one per ``source`` and id; claims to be
+    scored have no loss yet."""
+    train, score = (claims(spark, data_dir, source).withColumn("source", F.lit(source))
+                    for source in ("train", "score"))
+    return train.unionByName(score, allowMissingColumns=True)
+
+
 def claim_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of both claim tables that are neither headers nor valid claims,
     each (file, line_no) once, with the reason."""
@@ -157,20 +161,16 @@ def encode_claim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_code") -> DataFrame:
-    """Add ``<cat>_code`` for all 116 category columns.  A dictionary of at
-    most ``DICTIONARY_MAP_ROWS`` entries becomes one lookup map evaluated in
-    the projection; a larger one is joined in long form and pivoted back."""
-    entries = dictionary.select("value", "code").limit(DICTIONARY_MAP_ROWS + 1).collect()
-    if len(entries) <= DICTIONARY_MAP_ROWS:
-        size = float(len(entries))
-        lookup = F.create_map(*[x for e in entries for x in (F.lit(e["value"]), F.lit(float(e["code"])))]) \
-            if entries else F.create_map().cast("map<string,double>")
-        return claims_df.select("*", *[F.coalesce(F.try_element_at(lookup, F.col(c)), F.lit(size)).alias(c + suffix)
-                                       for c in CATEGORY_COLUMNS])
-    coded = encode_long(category_values(claims_df, ["id"]), dictionary)
-    wide = (coded.groupBy("id").pivot("column_name", CATEGORY_COLUMNS).agg(F.first("code"))
-            .select("id", *[F.col(c).alias(c + suffix) for c in CATEGORY_COLUMNS]))
-    return claims_df.join(wide, "id")
+    """Add ``<cat>_code`` for all 116 category columns, as plain numbers: the
+    dictionary code, or the dictionary size for a value not in it.  The
+    dictionary is part of the model, so every task holds it."""
+    labels = [r["value"] for r in dictionary.select("value", "code").orderBy("code").collect()]
+    codes = [c + suffix for c in CATEGORY_COLUMNS]
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        [labels] * len(codes), CATEGORY_COLUMNS, codes, handleInvalid="keep")
+    # The cast leaves out the labels that the indexer attaches to each column.
+    return indexer.transform(claims_df).select(
+        *claims_df.columns, *[F.col(c).cast("double").alias(c) for c in codes])
 
 
 def claims_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:

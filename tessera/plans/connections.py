@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import bounded_values, broadcast_if_small
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import rank_rows, top_k
 from tessera.operators.sampling import sample_fixed_size, sample_fraction
 from tessera.operators.stats import column_stats, unpivot_columns
@@ -412,10 +412,6 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_categories_of(records(spark, data_dir))
 
 
-# Largest number of protocol values placed next to every service as a literal list.
-GRID_LITERAL_ROWS = 10_000
-
-
 def protocol_service_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (observed protocol, observed service) pair with its record count,
     0 when the pair never occurs together."""
@@ -423,13 +419,8 @@ def protocol_service_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     # The pair counts feed both the protocol list and the final join; keep
     # the small aggregate instead of parsing the log twice.
     pairs = recs.groupBy("protocol_type", "service").agg(F.count(F.lit(1)).alias("n")).persist()
-    services = pairs.select("service").distinct()
-    protocols = pairs.select("protocol_type").distinct()
-    listed = bounded_values(protocols, "protocol_type", GRID_LITERAL_ROWS)
-    if listed is not None:
-        grid = services.select("service", F.explode(F.array(*[F.lit(p) for p in listed])).alias("protocol_type"))
-    else:
-        grid = services.crossJoin(protocols)
+    # Both value lists are short, and every pair of them is asked for.
+    grid = pairs.select("service").distinct().crossJoin(pairs.select("protocol_type").distinct())
     return (grid.join(pairs, ["protocol_type", "service"], "left")
             .select("protocol_type", "service", F.coalesce("n", F.lit(0)).alias("n")))
 

@@ -73,12 +73,23 @@ def test_incremental_load_skips_loaded_files(spark, small_dir):
     assert first + quarantined == lines
 
 
-def test_wide_encoding_paths_agree(spark, small_dir, monkeypatch):
+def test_wide_and_long_encoding_agree(spark, small_dir):
     train = claim_plan.claims(spark, small_dir, "train")
     score = claim_plan.claims(spark, small_dir, "score")
+    # Half of the dictionary, so that some values aren't in it.
     dictionary = claim_plan.category_dictionary(train)
-    cols = ["id"] + [c + "_code" for c in claim_plan.CATEGORY_COLUMNS]
-    by_map = sorted(claim_plan.encode_wide(score, dictionary).select(*cols).collect())
-    monkeypatch.setattr(claim_plan, "DICTIONARY_MAP_ROWS", 0)
-    by_join = sorted(claim_plan.encode_wide(score, dictionary).select(*cols).collect())
-    assert by_map == by_join and len(by_map) == score.count()
+    dictionary = dictionary.where(F.col("code") < dictionary.count() // 2)
+    wide = claim_plan.encode_wide(score, dictionary)
+    assert not any(wide.schema[c + "_code"].metadata for c in claim_plan.CATEGORY_COLUMNS)
+    got = {(r["id"], c, r[c + "_code"]) for r in wide.collect() for c in claim_plan.CATEGORY_COLUMNS}
+    long = claim_plan.encode_long(claim_plan.category_values(score, ["id"]), dictionary)
+    assert got == {(r["id"], r["column_name"], r["code"]) for r in long.collect()}
+
+
+def test_claims_of_both_tables(spark, small_dir):
+    both = claim_plan.ingest_claims(spark, small_dir)
+    assert both.groupBy("source", "id").count().where("count > 1").isEmpty()
+    assert both.where("(source = 'score') != (loss is null)").isEmpty()
+    for source in ("train", "score"):
+        assert both.where(F.col("source") == source).count() \
+            == claim_plan.claims(spark, small_dir, source).count() > 0
