@@ -300,6 +300,24 @@ def claims_loss_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.crossJoin(errors)
 
 
+def claims_forest_selection(spark: SparkSession, data_dir: str, trees: tuple[int, ...] = (5, 10, 20),
+                            depths: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """Holdout error of loss forests of each size, all on the same split; the
+    one with the lowest error is ``chosen`` (ties: fewer trees, then the
+    smaller depth).  Errors are null when a split has no claims."""
+    features = written_features(claims(spark, data_dir, "train").withColumn("split", split_column()))
+    fitting, holdout = (features.where(F.col("split") == s) for s in ("train", "holdout"))
+    settings = [(n, depth) for n in sorted(trees) for depth in sorted(depths)]
+    errors = [None] * len(settings)
+    if not fitting.isEmpty() and not holdout.isEmpty():
+        errors = [regression_mse(fit_loss_model(fitting, num_trees=n, max_depth=depth).transform(holdout))
+                  .first()["mse"] for n, depth in settings]
+    best = errors.index(min(errors)) if None not in errors else 0
+    return spark.createDataFrame([(*setting, error, i == best) for i, (setting, error)
+                                  in enumerate(zip(settings, errors))],
+                                 "trees int, depth int, holdout_mse double, chosen boolean")
+
+
 def written_features(train_claims: DataFrame) -> DataFrame:
     """Model features of the claims, written once and read back by each pass."""
     target = scratch_path(train_claims.sparkSession, "claim-features")

@@ -16,7 +16,10 @@ Attack means any label other than exactly ``normal.``.
 from __future__ import annotations
 
 import uuid
+from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,10 +165,15 @@ def load_connection_logs(spark: SparkSession, data_dir: str, target: str,
         *RECORD_COLUMNS, "line", "reason",
         F.when(F.col("valid"), F.lit("record")).otherwise(F.lit("quarantine")).alias("status"))
     out.write.partitionBy("status").parquet(f"{target}/loads/load_id={load_id}")
-    spark.createDataFrame([(load_id,)], "load_id string").write.mode("append").parquet(f"{target}/commits")
+    commit_load(spark, target, load_id)
     return load_id
 
 
+def commit_load(spark: SparkSession, target: str, load_id: str) -> None:
+    """Make a completely written load visible to readers."""
+    spark.createDataFrame([(load_id,)], "load_id string").write.mode("append").parquet(f"{target}/commits")
+
+
 def committed_loads(spark: SparkSession, target: str) -> list[str]:
     try:
         rows = spark.read.parquet(f"{target}/commits").select("load_id").collect()
@@ -480,6 +488,26 @@ def connection_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return connection_stats_by_label_of(records(spark, data_dir))
 
 
+def connection_field_correlations_of(recs: DataFrame) -> DataFrame:
+    """Pearson's coefficient of every two numeric fields; null where a field
+    has fewer than two different values."""
+    numbers = recs.select(F.array(*[F.col(c).cast("double") for c in NUMERIC_FIELDS]).alias("x"))
+    # The matrix takes several passes over the fields, so they are written once.
+    target = scratch_path(recs.sparkSession, "field-values")
+    numbers.write.parquet(target)
+    values = recs.sparkSession.read.schema("x array<double>").parquet(target)
+    varied = values.limit(2).count() == 2
+    matrix = Correlation.corr(values.select(array_to_vector("x").alias("x")), "x").first()[0] if varied else None
+    rows = [(a, b, float(matrix[i, j]) if varied and matrix[i, j] == matrix[i, j] else None)
+            for (i, a), (j, b) in combinations(enumerate(NUMERIC_FIELDS), 2)]
+    return recs.sparkSession.createDataFrame(rows, "field_a string, field_b string, correlation double")
+
+
+def connection_field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``connection_field_correlations_of`` over the records parsed from the training log in ``data_dir``."""
+    return connection_field_correlations_of(records(spark, data_dir))
+
+
 def duration_profile_by_label_of(recs: DataFrame) -> DataFrame:
     stats = column_stats(recs, ["duration"], ["label"])
     return stats.select("label", "mean", "stddev", "min", "max", "n")
@@ -794,6 +822,13 @@ def _stats_sql(group: str) -> str:
 CONNECTION_COLUMN_STATS_SQL = _over_train(_stats_sql(""))
 CONNECTION_STATS_BY_LABEL_SQL = _over_train(_stats_sql("label"))
 
+# A coefficient per pair of fields; null where a field never varies.
+CONNECTION_FIELD_CORRELATIONS_SQL = _over_train(
+    "SELECT unnest([" + ", ".join(
+        f"{{'field_a': '{a}', 'field_b': '{b}', 'correlation': CASE WHEN min({a}) < max({a}) "
+        f"AND min({b}) < max({b}) THEN corr({a}::DOUBLE, {b}::DOUBLE) END}}"
+        for a, b in combinations(NUMERIC_FIELDS, 2)) + "], recursive := true) FROM records")
+
 DURATION_PROFILE_BY_LABEL_SQL = _over_train(
     "SELECT label, avg(duration::DOUBLE) AS mean, "
     "CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_samp(duration::DOUBLE) END AS stddev, "

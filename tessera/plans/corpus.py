@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel, Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform_sql
@@ -135,6 +135,36 @@ def cross_posted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
                     ((F.col("_lo") == F.col("_hi")) & (F.col("_hi") == F.col("_union"))).alias("identical")))
 
 
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each non-stop word the lines holding it, the chi-squared statistic
+    of its presence against the category, and the category with the largest
+    share of lines holding it (ties: the smallest name).
+
+    With ``p`` a category's share of all N lines, the statistic is the sum of
+    (lines - p * all lines of the word)^2 / p over the categories, times
+    N / (L * (N - L)); categories without the word are added as one term."""
+    lines = token_lines(spark, data_dir).select("category", F.array_distinct("tokens").alias("tokens"))
+    sizes = lines.groupBy("category").agg(F.count(F.lit(1)).alias("size"))
+    total = sizes.select(F.sum("size")).scalar()
+    words = drop_stop_terms(lines.select("category", F.explode("tokens").alias("word")), "word",
+                            stop_terms(spark, data_dir, "word"))
+    held = (words.groupBy("word", "category").agg(F.count(F.lit(1)).alias("held"))
+            .join(broadcast_if_small(sizes), "category")
+            .withColumn("lines", F.sum("held").over(Window.partitionBy("word")))
+            .withColumn("total", total))
+    share = F.col("size") / F.col("total")
+    per_word = held.groupBy("word", "lines", "total").agg(
+        F.sum(F.pow(F.col("held") - F.col("lines") * share, 2) / share).alias("present"),
+        F.sum("size").alias("reached"),
+        F.min(F.struct((-F.col("held") / F.col("size")).alias("share"), "category")).alias("top"))
+    n, total = F.col("lines").cast("double"), F.col("total")
+    spread = F.col("present") + n * n * (total - F.col("reached")) / total
+    return per_word.select(
+        "word", "lines", F.when(F.col("lines") == total, 0.0).otherwise(
+            F.try_divide(spread * total, n * (total - n))).alias("chi_squared"),
+        F.col("top.category").alias("top_category"))
+
+
 # ------------------------------------------------------------- splits
 
 def split_lines(lines: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -399,6 +429,22 @@ TOP_WORDS_SAMPLED_SQL = TOP_WORDS_SQL.replace(
     f"SELECT DISTINCT text FROM ({_LINES_SQL})",
     f"SELECT DISTINCT text FROM ({_LINES_SQL}) WHERE {_SAMPLE_U} < 0.6")
 
+DISTINCTIVE_WORDS_SQL = f"""
+WITH lines AS (SELECT category, list_distinct(tokens) AS tokens FROM ({_TOKEN_LINES_SQL})),
+sizes AS (SELECT category, count(*) AS size FROM lines GROUP BY category),
+held AS (SELECT word, category, count(*) AS held
+         FROM (SELECT category, unnest(tokens) AS word FROM lines) GROUP BY word, category),
+words AS (SELECT word, sum(held) AS lines FROM held WHERE word NOT IN ({_STOP_WORDS_SQL}) GROUP BY word),
+cells AS (SELECT word, lines, category, size, coalesce(held, 0) AS held, (SELECT sum(size) FROM sizes) AS total
+          FROM words CROSS JOIN sizes LEFT JOIN held USING (word, category)),
+expected AS (SELECT *, lines * size / total AS yes, (total - lines) * size / total AS no FROM cells)
+SELECT word, CAST(lines AS BIGINT) AS lines,
+       CASE WHEN lines = any_value(total) THEN 0.0
+            ELSE sum((held - yes) ** 2 / yes + (size - held - no) ** 2 / no) END AS chi_squared,
+       arg_min(category, (-held / size, category)) AS top_category
+FROM expected GROUP BY word, lines
+"""
+
 WORD_COUNTS_BY_CATEGORY_SQL = f"""
 WITH words AS (SELECT category, unnest(tokens) AS word FROM ({_TOKENS_SQL})),
 counts AS (SELECT category, word, count(*) AS n FROM words WHERE word NOT IN ({_STOP_WORDS_SQL})

@@ -9,7 +9,8 @@ streaming query (``start_ingest``) handles each batch in three steps:
 * the new lines are parsed and written under the batch's number, valid
   records and quarantined lines alike;
 * their counts per label, and per capture hour and label, are written under
-  the same number.
+  the same number;
+* with a detector, the predicted class of each record is written likewise.
 
 A batch that was interrupted runs again and overwrites its own folders, and
 counts are summed when read, so every line counts once.  While a batch is
@@ -18,6 +19,7 @@ being written or repeated, readers may see it in part.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +33,7 @@ STORED_SCHEMA = (LINE_SCHEMA + ", valid boolean, reason string, "
                  + ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in FIELD_NAMES)
                  + ", batch_id bigint, capture_day string")
 LABEL_COUNTS_SCHEMA = "label string, n bigint"
+SCORES_SCHEMA = "file string, line_no int, arrived timestamp_ntz, prediction double"
 HOURLY_COUNTS_SCHEMA = "capture_hour timestamp_ntz, label string, n bigint"
 # A file is late when it arrives more than this after its capture hour.
 LATENESS_BOUND = "3 hours"
@@ -81,14 +84,19 @@ def _write_counts(lines: DataFrame, target: str, batch_id: int) -> None:
 
 
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                 available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Store the lines landing in ``landing``, and their counts, under ``target``."""
+                 available_now: bool = True, files_per_batch: int | None = None,
+                 detector: PipelineModel | None = None) -> StreamingQuery:
+    """Store the lines landing in ``landing``, and their counts, under
+    ``target``; with a ``detector`` also its prediction for every record."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (parse_lines(_new_lines(batch, target, batch_id)).write.mode("overwrite")
          .partitionBy("capture_day").parquet(f"{target}/lines/batch_id={batch_id}"))
         stored = stored_lines(batch.sparkSession, target).where(F.col("batch_id") == batch_id)
         _write_counts(stored, target, batch_id)
+        if detector is not None:
+            (detector.transform(stored.where("valid")).select("file", "line_no", "arrived", "prediction")
+             .write.mode("overwrite").parquet(f"{target}/scores/batch_id={batch_id}"))
 
     writer = (arriving_lines(spark, landing, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -107,6 +115,12 @@ def ingested_quarantine(spark: SparkSession, target: str) -> DataFrame:
             .select("file", "line_no", "arrived", "line", "reason"))
 
 
+def attack_scores(spark: SparkSession, target: str) -> DataFrame:
+    """The detector's prediction for every record: 1.0 for an attack."""
+    return (spark.read.schema(SCORES_SCHEMA).parquet(f"{target}/scores")
+            .select("file", "line_no", "arrived", "prediction"))
+
+
 def late_records(spark: SparkSession, target: str) -> DataFrame:
     """The records of late files, which the hourly counts leave out."""
     return ingested_records(spark, target).where(is_late())

@@ -27,6 +27,40 @@ def test_attack_detectors_beat_majority(spark, sf_dir):
     assert minimal.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0] > share
 
 
+def test_flagged_records_by_label(spark, sf_dir):
+    rows = connection_models.attack_detection_by_label(spark, sf_dir).collect()
+    total = connections.records(spark, sf_dir, ("test",)).count()
+    assert sum(r.n for r in rows) == total
+    known = {r.label for r in connections.label_counts(spark, sf_dir).collect()}
+    assert all(r.in_training == (r.label in known) for r in rows) and not all(r.in_training for r in rows)
+    normal = sum(r.n for r in rows if r.label == "normal.")
+    for flagged in ("logistic_flagged", "tree_flagged"):
+        right = sum(r.n - r[flagged] if r.label == "normal." else r[flagged] for r in rows)
+        assert right > max(normal, total - normal)
+
+
+def test_tree_names_the_field_with_too_many_values(spark):
+    rows = [(float(i % 2), f"s{i}") for i in range(12)]
+    train = spark.createDataFrame(rows, "label double, service string")
+    with pytest.raises(ValueError, match="service has 12 values"):
+        connection_models.fit_tree(train, ["service_code"], ["service"], bins=12)
+    model = connection_models.fit_tree(train, ["service_code"], ["service"], bins=13)
+    assert model.transform(train).where("prediction = label").count() == 12
+
+
+def test_detector_is_fitted_once(spark, small_dir, tmp_path, monkeypatch):
+    first = connection_models.kept_detector(spark, small_dir, str(tmp_path))
+    monkeypatch.setattr(connection_models, "fit_logistic", None)
+    again = connection_models.kept_detector(spark, small_dir, str(tmp_path))
+    assert again.stages[-1].coefficients == first.stages[-1].coefficients
+
+
+def test_forest_selection(spark, sf_dir):
+    rows = claims.claims_forest_selection(spark, sf_dir, trees=(2, 4), depths=(2, 5)).collect()
+    assert [(r.trees, r.depth) for r in rows] == [(2, 2), (2, 5), (4, 2), (4, 5)]
+    assert [r.holdout_mse for r in rows if r.chosen] == [min(r.holdout_mse for r in rows)]
+
+
 def test_logistic_coefficients_minimise_loss(spark, sf_dir):
     coefs = [r["coefficient"] for r in
              connection_models.connection_logistic_coefficients(spark, sf_dir).orderBy("position").collect()]
