@@ -35,13 +35,6 @@ def bigrams(tokens) -> Column:
                       lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def remove_terms(tokens, terms: list[str]) -> Column:
-    """Drop every token found in ``terms`` (a bounded stop list) and keep
-    repeats of the others; unlike ``array_except`` nothing is deduplicated."""
-    stop = list(terms)
-    return F.filter(_c(tokens), lambda w: ~w.isin(stop))
-
-
 def path_segment(path, index: int) -> Column:
     """Segment ``index`` of a '/'-separated path (negative counts from the
     end); null when the path is too short."""

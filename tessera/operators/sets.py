@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def subtract_rows(df: DataFrame, other: DataFrame, on: list[str] | None = None) -> DataFrame:
     """Remove every row of ``df`` that matches some row of ``other`` on
     ``on`` (all columns by default, nulls equal), keeping repeats of the rest.

@@ -23,7 +23,7 @@ from tessera.functions.hashing import uniform, uniform_sql
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import rank_rows
 from tessera.operators.stats import column_stats, unpivot_columns
-from tessera.session import scratch_path
+from tessera.session import scratch_path, written_once
 from tessera.sources.tables import read_table
 
 CATEGORY_COLUMNS = [f"cat{i}" for i in range(1, 117)]
@@ -267,7 +267,7 @@ def run_claims_loss_regression(spark: SparkSession, data_dir: str, output: str |
     output = output or scratch_path(spark, "claim-scores")
     train_claims = claims(spark, data_dir, "train").withColumn("split", split_column(seed))
     dictionary = category_dictionary(train_claims.drop("split"))
-    features = model_features(train_claims, dictionary).persist()
+    features = written_once(model_features(train_claims, dictionary), "claim-features")
     fitting = features.where(F.col("split") == "train")
     holdout = features.where(F.col("split") == "holdout")
     model = fit_loss_model(fitting)
@@ -277,7 +277,6 @@ def run_claims_loss_regression(spark: SparkSession, data_dir: str, output: str |
     scoring = model_features(claims(spark, data_dir, "score"), dictionary)
     scored = model.transform(scoring).select("id", F.col("prediction").alias("loss"))
     scored.write.option("header", True).csv(output)
-    features.unpersist()
     result = spark.read.schema("id bigint, loss double").option("header", True).csv(output)
     return {"scores": result, "output": output, "holdout_mse": check["mse"], "holdout_n": check["n"],
             "mean_predictor_mse": baseline}
@@ -320,10 +319,8 @@ def claims_forest_selection(spark: SparkSession, data_dir: str, trees: tuple[int
 
 def written_features(train_claims: DataFrame) -> DataFrame:
     """Model features of the claims, written once and read back by each pass."""
-    target = scratch_path(train_claims.sparkSession, "claim-features")
     features = model_features(train_claims, category_dictionary(train_claims.drop("split")))
-    features.write.parquet(target)
-    return train_claims.sparkSession.read.schema(features.schema).parquet(target)
+    return written_once(features, "claim-features")
 
 
 def claims_loss_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tessera.operators.ranking import rank_rows, top_k
 from tessera.operators.sampling import sample_fixed_size, sample_fraction
 from tessera.operators.stats import column_stats, unpivot_columns
 from tessera.sources.tables import read_table
-from tessera.session import scratch_path
+from tessera.session import scratch_path, written_once
 
 SYMBOLIC_FIELDS = ["protocol_type", "service", "flag"]
 INTEGER_FIELDS = ["duration", "src_bytes", "dst_bytes"]
@@ -44,9 +44,6 @@ RECORD_COLUMNS = ["file", "line_no", "arrived", "source"] + FIELD_NAMES
 NORMAL_LABEL = "normal."
 TABLES = {"train": "netlog_train", "test": "netlog_test"}
 
-INTEGER_PATTERN = "\\A[0-9]+\\z"
-DECIMAL_PATTERN = "\\A([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z"
-
 
 # ---------------------------------------------------------------- loading
 
@@ -157,14 +154,18 @@ def load_connection_logs(spark: SparkSession, data_dir: str, target: str,
     lines = log_lines(spark, data_dir, sources)
     committed = committed_loads(spark, target)
     if committed:
-        loaded = broadcast_if_small(_committed_rows(spark, target, committed).select("file").distinct())
+        loaded = broadcast_if_small(_committed_rows(spark, target, committed, "files").select("file"))
         lines = lines.join(loaded, "file", "left_anti")
     load_id = uuid.uuid4().hex
     parsed = parse_lines(distinct_lines(lines))
     out = parsed.select(
         *RECORD_COLUMNS, "line", "reason",
         F.when(F.col("valid"), F.lit("record")).otherwise(F.lit("quarantine")).alias("status"))
-    out.write.partitionBy("status").parquet(f"{target}/loads/load_id={load_id}")
+    load = f"{target}/loads/load_id={load_id}"
+    out.write.partitionBy("status").parquet(load)
+    # The next load looks up this short list, not the loaded lines.
+    (spark.read.schema(out.schema).parquet(load).select("file").distinct()
+     .write.parquet(f"{target}/files/load_id={load_id}"))
     commit_load(spark, target, load_id)
     return load_id
 
@@ -184,8 +185,8 @@ def committed_loads(spark: SparkSession, target: str) -> list[str]:
     return sorted({r[0] for r in rows})
 
 
-def _committed_rows(spark: SparkSession, target: str, committed: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{target}/loads").where(F.col("load_id").isin(committed))
+def _committed_rows(spark: SparkSession, target: str, committed: list[str], part: str = "loads") -> DataFrame:
+    return spark.read.parquet(f"{target}/{part}").where(F.col("load_id").isin(committed))
 
 
 def loaded_records(spark: SparkSession, target: str, with_line: bool = False) -> DataFrame:
@@ -493,9 +494,7 @@ def connection_field_correlations_of(recs: DataFrame) -> DataFrame:
     has fewer than two different values."""
     numbers = recs.select(F.array(*[F.col(c).cast("double") for c in NUMERIC_FIELDS]).alias("x"))
     # The matrix takes several passes over the fields, so they are written once.
-    target = scratch_path(recs.sparkSession, "field-values")
-    numbers.write.parquet(target)
-    values = recs.sparkSession.read.schema("x array<double>").parquet(target)
+    values = written_once(numbers, "field-values")
     varied = values.limit(2).count() == 2
     matrix = Correlation.corr(values.select(array_to_vector("x").alias("x")), "x").first()[0] if varied else None
     rows = [(a, b, float(matrix[i, j]) if varied and matrix[i, j] == matrix[i, j] else None)
