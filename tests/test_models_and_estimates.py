@@ -40,12 +40,12 @@ def test_flagged_records_by_label(spark, sf_dir):
 
 
 def test_tree_names_the_field_with_too_many_values(spark):
-    rows = [(float(i % 2), f"s{i}") for i in range(12)]
+    rows = [(float(i % 2), f"s{i % 12}") for i in range(48)]
     train = spark.createDataFrame(rows, "label double, service string")
     with pytest.raises(ValueError, match="service has 12 values"):
         connection_models.fit_tree(train, ["service_code"], ["service"], bins=12)
     model = connection_models.fit_tree(train, ["service_code"], ["service"], bins=13)
-    assert model.transform(train).where("prediction = label").count() == 12
+    assert model.transform(train).where("prediction = label").count() == 48
 
 
 def test_detector_is_fitted_once(spark, small_dir, tmp_path, monkeypatch):
