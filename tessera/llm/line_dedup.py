@@ -1,52 +1,59 @@
 """Remove lines that repeat, also with small changes, across documents.
 
-Lines are normalised (ASCII lower case, single spaces) and get a SimHash of
-their word pairs.  Lines whose SimHash differs in at most two of 64 bits agree in
-two of its four blocks; lines that share two blocks are compared by edit
-distance.  Of each group of linked lines the first occurrence stays.
+Lines are normalised (ASCII lower case, single spaces).  For each different
+line, several hash functions pick the smallest of its character sequences; a
+key is made of a few of these minima.  Lines that share most of their sequences
+share a key almost surely, wherever they were edited, and lines that share a key
+are compared by edit distance.  Of each group of linked lines the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.groups import connected_components, group_members, grouped_items
+from tessera.llm.groups import connected_components, group_members
 from tessera.llm.tables import written
-from tessera.llm.word_arrays import (LOWER, find_words, pieces, run_hashes, text_bytes,
-                                     window_hashes, word_hashes)
-from tessera.operators.joins import broadcast_if_small
+from tessera.llm.word_arrays import (Words, byte_window_hashes, find_words, joined_words, mix,
+                                     pieces, run_hashes, text_bytes, whole_windows, word_hashes)
 from tessera.sources.tables import read_table
 
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
-MAX_DIFFERING_BITS = 2
+
+# Characters (bytes) per sequence, and hash functions, which is also the number
+# of keys per line.  Any two keys have at most one minimum in common.
+SEQUENCE = 6
+KEYS = 24
+MINIMA_OF_KEY = np.array([0, 1, 4, 6])
+
+_SEEDS = np.random.default_rng(20240301).integers(0, 2**32, (KEYS, 2), dtype=np.uint32) | np.uint32(1)
 
 # Identifies a row while lines are apart: equal rows share it.
 ROW = "_row_key"
 REMOVED = "_removed_lines"
 
 
-def line_simhashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Majority bits over the hashes of each line's word pairs (single words
-    would let a few frequent ones decide).  Four 16-bit counters at a time are
-    summed in one integer."""
-    pairs = window_hashes(hashes, 2)
-    starts, ends = first[:-1], np.maximum(first[1:] - 1, first[:-1])
-    starts, ends = np.minimum(starts, len(pairs)), np.minimum(ends, len(pairs))
-    counts, out = (ends - starts).astype(np.uint64), np.zeros(len(starts), np.uint64)
-    sums = np.zeros(len(pairs) + 1, np.uint64)
-    for bit in range(16):
-        np.cumsum(pairs >> np.uint64(bit) & np.uint64(0x0001000100010001), out=sums[1:])
-        lanes = sums[ends] - sums[starts]
-        for lane in range(0, 64, 16):
-            set_in = lanes >> np.uint64(lane) & np.uint64(0xFFFF)
-            out |= (set_in * np.uint64(2) > counts).astype(np.uint64) << np.uint64(lane + bit)
-    return out
+def line_keys(words: Words, lines: np.ndarray) -> np.ndarray:
+    """The keys of the marked ``lines``, a row for each of the KEYS."""
+    data, edges = joined_words(words, lines)
+    found = byte_window_hashes(data, SEQUENCE)[whole_windows(edges, SEQUENCE)]
+    found = (found >> np.uint64(32)).astype(np.uint32)
+    starts = edges[:-1] - np.arange(len(edges) - 1) * (SEQUENCE - 1)
+    minima = np.array([np.minimum.reduceat((found ^ flip) * factor, starts)
+                       for flip, factor in _SEEDS]).astype(np.uint64)
+    keys = []
+    for number in range(KEYS):
+        key = np.full(len(starts), number, np.uint64)
+        for least in minima[(number + MINIMA_OF_KEY) % KEYS]:
+            key = mix(key ^ least) + least
+        keys.append(key)
+    return np.array(keys)
 
 
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -62,17 +69,13 @@ def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _hash_lines(texts: pa.Array) -> pa.Array:
     lines, counts = split_lines(texts)
     words = find_words(lines, lower=True)
-    hashes = word_hashes(words)
-    short = words.counts() < LEAST_WORDS
-    made = pa.StructArray.from_arrays(
-        [pa.array(x.view(np.int64), mask=short) for x in
-         (run_hashes(hashes, words.first), line_simhashes(hashes, words.first))],
-        ["hash", "simhash"])
+    hashes = run_hashes(word_hashes(words), words.first)
+    made = pa.array(hashes.view(np.int64), mask=words.counts() < LEAST_WORDS)
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), made)
 
 
 def _line_hashes():
-    @F.arrow_udf("array<struct<hash:bigint,simhash:bigint>>")
+    @F.arrow_udf("array<bigint>")
     def hash_lines(texts: pa.Array) -> pa.Array:
         parts = [_hash_lines(p.column("text"))
                  for p in pieces(iter([pa.record_batch([texts], ["text"])]), "text")]
@@ -81,14 +84,31 @@ def _line_hashes():
     return hash_lines
 
 
-def block_pairs(lines: DataFrame) -> DataFrame:
-    """A key for each two of the four SimHash blocks of a line."""
-    masks = [sum(0xFFFF << 16 * b for b in pair) for pair in combinations(range(4), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    key = F.explode(F.array(*[F.xxhash64(F.lit(n), F.col("simhash").bitwiseAND(m))
-                              for n, m in enumerate(signed)]))
-    return lines.select(key.alias("key"), F.lit(None).cast("int").alias("side"),
-                        F.struct("hash", "simhash").alias("item"))
+def _different_lines(
+        batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray, np.ndarray]]:
+    """Lines and their words, with a mark for the long lines, each different
+    one once, and the hashes of those marked."""
+    for piece in pieces(batches, "text"):
+        lines, _ = split_lines(piece.column("text"))
+        words = find_words(lines, lower=True)
+        hashes = run_hashes(word_hashes(words), words.first)
+        long = np.flatnonzero(words.counts() >= LEAST_WORDS)
+        marked = np.zeros(len(lines), dtype=bool)
+        marked[long[np.unique(hashes[long], return_index=True)[1]]] = True
+        if marked.any():
+            yield lines, words, marked, hashes[marked].view(np.int64)
+
+
+def lines_by_key(documents: DataFrame) -> DataFrame:
+    """``key`` and ``item``, the hash of a line that has this key."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, marked, hashes in _different_lines(batches):
+            keys = line_keys(words, marked).view(np.int64)
+            yield pa.record_batch([pa.array(keys.ravel()), pa.array(np.tile(hashes, KEYS))],
+                                  ["key", "item"])
+
+    return documents.select("text").mapInArrow(find, "key long, item long")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -117,21 +137,31 @@ def similar(a: str, b: str, least: float = LEAST_SIMILARITY) -> bool:
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
+def _pair_counts(text: str) -> np.ndarray:
+    """How often each kind of character pair occurs.  One edit changes at most
+    four of these counts by one."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.bincount((points[1:] * np.uint32(31) + points[:-1]) % np.uint32(256), minlength=256)
+
+
 def _similar_lines():
-    """A column function from members (hash, simhash, line) to links; members
-    already linked through others aren't compared again."""
+    """A column function from members (hash, line) to links; members already
+    linked through others aren't compared again."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def link(groups: pa.Array) -> pa.Array:
         out = []
         for group in groups:
             members = sorted(group.as_py(), key=lambda m: m["hash"])
-            prints = np.array([m["simhash"] for m in members], np.int64).view(np.uint64)
             texts = [" ".join(m["line"].encode().lower().decode().split()) for m in members]
+            sizes = np.array([len(t) for t in texts])
+            counts = np.array([_pair_counts(t) for t in texts])
             root, links = np.arange(len(members)), []
-            for i in range(len(members)):
-                near = np.bitwise_count(prints[i + 1:] ^ prints[i]) <= MAX_DIFFERING_BITS
-                for j in (np.flatnonzero(near) + i + 1).tolist():
+            for i in range(len(members) - 1):
+                others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+                edits = (1 - LEAST_SIMILARITY) * np.maximum(sizes[others], sizes[i]) + 1e-9
+                near = np.abs(counts[others] - counts[i]).sum(axis=1) <= 4 * edits
+                for j in others[near].tolist():
                     if root[i] != root[j] and similar(texts[i], texts[j]):
                         root[root == root[j]] = root[i]
                         links.append({"a": members[i]["hash"], "b": members[j]["hash"]})
@@ -143,36 +173,48 @@ def _similar_lines():
 
 def _line_texts(documents: DataFrame, hashes: DataFrame) -> DataFrame:
     """One text for each of the given line ``hash`` values."""
-    both = F.arrays_zip(F.split("text", "\n", -1).alias("line"), _line_hashes()("text").alias("made"))
-    return (documents.select(F.explode(both).alias("x"))
-            .select(F.col("x.made.hash").alias("hash"), F.col("x.line").alias("line"))
-            .join(broadcast_if_small(hashes), "hash", "left_semi")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lines, _, marked, own in _different_lines(batches):
+            yield pa.record_batch([pa.array(own), lines.filter(pa.array(marked)).cast(pa.string())],
+                                  ["hash", "line"])
+
+    # Most lines may be asked for, so the hashes are never broadcast.
+    return (documents.select("text").mapInArrow(find, "hash long, line string")
+            .join(hashes.hint("merge"), "hash", "left_semi")
             .groupBy("hash").agg(F.min("line").alias("line")))
 
 
-def similar_lines(documents: DataFrame, distinct: DataFrame) -> DataFrame:
+def similar_lines(documents: DataFrame) -> DataFrame:
     """For each linked line ``hash`` the ``root`` of its group, except for the
-    roots.  ``distinct`` has one ``hash`` and ``simhash`` per different line."""
-    grouped = written(grouped_items(block_pairs(distinct)), "line-groups")
-    compared = written(grouped.select("item.hash").distinct(), "compared-lines")
-    texts = written(_line_texts(documents, compared), "line-texts")
-    members = (grouped.select("key", "size", "item.*").join(texts, "hash")
-               .select("key", "size", F.struct("hash", "simhash", "line").alias("item")))
-    links = group_members(members).select(F.explode(_similar_lines()("members")).alias("link"))
-    return connected_components(links.select("link.*")).toDF("hash", "root")
+    roots."""
+    same = Window.partitionBy("key")
+    shared = written(lines_by_key(documents).select(
+        "key", "item", F.count("*").over(same).alias("size"),
+        F.min("item").over(same).alias("low"), F.max("item").over(same).alias("high"))
+        .where("low < high").select("key", "item", "size"), "line-groups")
+    # Similar lines mostly meet under several keys; they are compared once.
+    groups = written(group_members(shared).select(F.array_sort("members").alias("members"))
+                     .distinct().select(F.xxhash64("members").alias("group"),
+                                        F.explode("members").alias("hash")), "compared-lines")
+    texts = written(_line_texts(documents, groups.select("hash").distinct()), "line-texts")
+    members = (groups.join(texts.hint("merge"), "hash").groupBy("group")
+               .agg(F.collect_list(F.struct("hash", "line")).alias("members")))
+    links = written(members.select(F.explode(_similar_lines()("members")).alias("link"))
+                    .select("link.*"), "line-links")
+    return connected_components(links).toDF("hash", "root")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """For each row key (column ROW) the numbers of its ``removed`` lines."""
     filled = documents.where("text is not null").select("doc_id", ROW, "text")
     lines = written(
-        filled.select("doc_id", ROW, F.posexplode(_line_hashes()("text")).alias("line_no", "made"))
-        .select("doc_id", ROW, "line_no", "made.*").where("hash is not null"), "lines")
+        filled.select("doc_id", ROW, F.posexplode(_line_hashes()("text")).alias("line_no", "hash"))
+        .where("hash is not null"), "lines")
     place = F.struct("doc_id", ROW, "line_no")
-    distinct = written(lines.groupBy("hash").agg(
-        F.min("simhash").alias("simhash"), F.min(place).alias("first"), F.count("*").alias("n")),
-        "distinct-lines")
-    groups = written(similar_lines(filled, distinct), "similar-lines")
+    distinct = written(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")),
+                       "distinct-lines")
+    groups = written(similar_lines(filled), "similar-lines")
     rooted = written(distinct.join(groups, "hash", "left")
                      .select("hash", "first", "n", F.coalesce("root", "hash").alias("root")),
                      "rooted-lines")

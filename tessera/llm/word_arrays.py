@@ -113,6 +113,24 @@ def word_hashes(words: Words) -> np.ndarray:
                * _powers("down", _BASE_INVERSE, size + 1)[words.start])
 
 
+def joined_words(words: Words, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the marked ``texts`` with one space after each word, and
+    the offsets of these texts in them."""
+    counts = words.counts()
+    of_text = np.repeat(texts, counts)
+    start, size = words.start[of_text], (words.end - words.start)[of_text] + 1
+    edges = np.append(0, np.cumsum(size))
+    place = np.arange(edges[-1]) + np.repeat(start - edges[:-1], size)
+    joined = words.data[np.minimum(place, len(words.data) - 1)]
+    joined[edges[1:] - 1] = 0x20
+    return joined, edges[np.append(0, np.cumsum(counts[texts]))]
+
+
+def byte_window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` consecutive bytes."""
+    return window_hashes(_BYTE_VALUES[data], length)
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words (runs cross texts;
     ``whole_windows`` tells those that don't)."""

@@ -97,3 +97,21 @@ def test_repeated_lines_stay_once(table, odd_rows, prose):
     texts = {r.doc_id: r.text for r in cleaned.collect()}
     assert texts[1] is None and texts[2] == "" and texts[9] == "x" * 5000
     assert line_dedup.deduplicate_lines(table([])).count() == 0
+
+
+def test_edited_lines_are_found(table, prose):
+    """Every line is similar to one original only; all are made up for the test."""
+    originals = [prose(i, 6 + i % 60) for i in range(150)]
+    rows = [(i, line) for i, line in enumerate(originals)]
+    for i, line in enumerate(originals):
+        words = line.split()
+        for at in range(i % 6, len(words), 8):
+            words[at] = "edited"
+        rows.append((1000 + i, " ".join(words)))
+    similar = {1000 + i for i, line in enumerate(originals)
+               if line_dedup.similar(line, rows[150 + i][1])}
+    assert len(similar) > 120
+    left = {r.doc_id for r in line_dedup.deduplicate_lines(table(rows)).where("text != ''").collect()}
+    assert set(range(150)) <= left
+    assert len(similar & left) <= 0.02 * len(similar)
+    assert {i for i, _ in rows if i >= 1000} - similar <= left
