@@ -111,8 +111,29 @@ def lines_by_key(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(find, "key long, item long")
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance; a column of the table is held in one integer."""
+# Numbers of words to leave out of two texts until they agree again.
+_SKIPS = sorted(((x, y) for x in range(5) for y in range(5) if x or y), key=lambda s: (sum(s), max(s)))
+
+
+def aligned_edits(a: str, b: str) -> int:
+    """An upper bound of the edit distance, from left to right by whole words;
+    where only some words differ it is quick and close."""
+    own, other = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    while i < len(own) and j < len(other):
+        if own[i] == other[j]:
+            i, j = i + 1, j + 1
+            continue
+        x, y = next(((x, y) for x, y in _SKIPS if i + x < len(own) and j + y < len(other)
+                     and own[i + x] == other[j + y]), (1, 1))
+        edits += max(sum(map(len, own[i:i + x])) + x, sum(map(len, other[j:j + y])) + y)
+        i, j = i + x, j + y
+    return edits + max(sum(map(len, own[i:])) + len(own) - i, sum(map(len, other[j:])) + len(other) - j)
+
+
+def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
+    """Levenshtein distance; a column of the table is held in one integer.  Once
+    it must be above ``most``, a lower bound above ``most`` is returned."""
     if not a or not b:
         return len(a) + len(b)
     at = {}
@@ -120,11 +141,13 @@ def edit_distance(a: str, b: str) -> int:
         at[character] = at.get(character, 0) | 1 << i
     full, last, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     up, down = full, 0
-    for character in b:
+    for left_over, character in zip(range(len(b) - 1, -1, -1), b, strict=True):
         equal = at.get(character, 0)
         diagonal = (((equal & up) + up) ^ up) | equal | down
         right, left = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(right & last) - bool(left & last)
+        if distance - left_over > most:
+            return distance - left_over
         right, left = right << 1 | 1, left << 1
         up, down = (left | ~(diagonal | right)) & full, right & diagonal & full
     return distance
@@ -134,14 +157,15 @@ def similar(a: str, b: str, least: float = LEAST_SIMILARITY) -> bool:
     """Whether at most a share of 1 - ``least`` of the longer text is edited."""
     longer = max(len(a), len(b))
     allowed = (1 - least) * longer + 1e-9
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
+    return abs(len(a) - len(b)) <= allowed and (
+        aligned_edits(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed)
 
 
 def _pair_counts(text: str) -> np.ndarray:
     """How often each kind of character pair occurs.  One edit changes at most
     four of these counts by one."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.bincount((points[1:] * np.uint32(31) + points[:-1]) % np.uint32(256), minlength=256)
+    return np.bincount((points[1:] * np.uint32(61) + points[:-1]) % np.uint32(2048), minlength=2048)
 
 
 def _similar_lines():

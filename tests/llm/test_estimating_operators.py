@@ -6,6 +6,7 @@ import os
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tessera.llm import fingerprints, language, line_dedup, quality
 
 
@@ -85,6 +86,18 @@ def test_edit_distance(a, b, distance):
     assert line_dedup.edit_distance(a, b) == line_dedup.edit_distance(b, a) == distance
 
 
+def test_quick_comparison_agrees_with_edit_distance(prose):
+    for seed in range(400):
+        words = prose(seed, 5 + seed % 40).split()
+        edited = words.copy()
+        for at in range(seed % 5, len(words), 2 + seed % 9):
+            edited[at] = ["", "new", f"{edited[at]} more", edited[at][1:]][seed % 4]
+        a, b = " ".join(words), " ".join(edited)
+        distance = line_dedup.edit_distance(a, b)
+        assert line_dedup.aligned_edits(a, b) >= distance
+        assert line_dedup.similar(a, b) == (distance <= 0.2 * max(len(a), len(b)) + 1e-9)
+
+
 def test_repeated_lines_stay_once(table, odd_rows, prose):
     line, near = prose(50, 200), prose(50, 200)[:-1] + "q"
     rows = [*odd_rows, (60, f"{line}\nshort line\n\n"), (61, f"own words of this one here\n{line.upper()}"),
@@ -115,3 +128,16 @@ def test_edited_lines_are_found(table, prose):
     assert set(range(150)) <= left
     assert len(similar & left) <= 0.02 * len(similar)
     assert {i for i, _ in rows if i >= 1000} - similar <= left
+
+
+def test_edited_copy_leaves_nothing_in_the_pipeline(spark, table, prose, tmp_path):
+    """A made-up document, and a copy with two changed words in each line."""
+    lines = [prose(700 + i, 25) for i in range(12)]
+    copy = [" ".join(["changed", *line.split()[1:12], "too", *line.split()[13:]]) for line in lines]
+    docs = table([(1, "\n".join(lines)), (2, "\n".join(copy)), (3, prose(800, 80))])
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert left.pop(2, "") == "" and left == {1: "\n".join(lines), 3: prose(800, 80)}
