@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Text bytes handled at once; a longer single text forms a piece of its own.
+# Text bytes and rows handled at once; a longer single text forms a piece of its
+# own.  The rows are bounded for what is kept per text, however short.
 PIECE_BYTES = 2 << 20
+PIECE_ROWS = 512
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -45,12 +47,14 @@ class Words(NamedTuple):
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that one piece holds about PIECE_BYTES of ``column``."""
+    """Cut record batches so that one piece holds at most PIECE_ROWS rows and about
+    PIECE_BYTES of ``column``."""
     for batch in batches:
         sizes = np.diff(_offsets(batch.column(column)))
         row = 0
         while row < batch.num_rows:
-            taken = int(np.searchsorted(np.cumsum(sizes[row:row + 100_000]), PIECE_BYTES)) + 1
+            taken = int(np.searchsorted(np.cumsum(sizes[row:row + PIECE_ROWS]), PIECE_BYTES)) + 1
+            taken = min(taken, PIECE_ROWS)
             yield batch.slice(row, taken)
             row += taken
 
