@@ -3,9 +3,13 @@
 Lines are normalised (ASCII lower case, single spaces).  For each different
 line, several hash functions pick the smallest of its character sequences; a
 key is made of a few of these minima.  Lines that share most of their sequences
-share a key almost surely, wherever they were edited, and lines that share a key
-are compared by edit distance.  Of each group of linked lines the first
-occurrence stays.
+share a key almost surely, wherever they were edited.  Lines that share a key are
+compared by their SimHash, and by edit distance where it is close.  Of each group
+of linked lines the first occurrence stays.
+
+Blocks of the SimHash itself don't serve as keys: edits of a fifth of a line
+spread over its bits, so that blocks which still match also match for many
+unrelated lines of the language.
 """
 
 from __future__ import annotations
@@ -26,17 +30,27 @@ from tessera.sources.tables import read_table
 LEAST_WORDS = 5
 LEAST_SIMILARITY = 0.8
 
-# Characters (bytes) per sequence, and hash functions, which is also the number
-# of keys per line.  Any two keys have at most one minimum in common.
+# Characters (bytes) per sequence, hash functions, and keys per line.  Any two
+# keys have at most one minimum in common.
 SEQUENCE = 6
-KEYS = 24
+MINIMA = 21
 MINIMA_OF_KEY = np.array([0, 1, 4, 6])
+KEYS = 14
+
+_SEEDS = np.random.default_rng(20240301).integers(0, 2**32, (MINIMA, 2), dtype=np.uint32) | np.uint32(1)
+
+# 64-bit words of a SimHash, and the share of its bits in which similar lines may
+# differ.  Similar ones differ in up to a quarter, unrelated ones in over a third.
+SIMHASH_WORDS = 4
+MOST_DIFFERING = 0.33
 
-_SEEDS = np.random.default_rng(20240301).integers(0, 2**32, (KEYS, 2), dtype=np.uint32) | np.uint32(1)
+# Groups of up to this many lines are merged where they have their first line in common.
+SMALL_GROUP = 250
+# Lines a task remembers so that it puts out a frequent one once.
+REMEMBERED_LINES = 500_000
 
 # Identifies a row while lines are apart: equal rows share it.
 ROW = "_row_key"
-REMOVED = "_removed_lines"
 
 
 def line_keys(words: Words, lines: np.ndarray) -> np.ndarray:
@@ -50,7 +64,7 @@ def line_keys(words: Words, lines: np.ndarray) -> np.ndarray:
     keys = []
     for number in range(KEYS):
         key = np.full(len(starts), number, np.uint64)
-        for least in minima[(number + MINIMA_OF_KEY) % KEYS]:
+        for least in minima[(number + MINIMA_OF_KEY) % MINIMA]:
             key = mix(key ^ least) + least
         keys.append(key)
     return np.array(keys)
@@ -87,14 +101,20 @@ def _line_hashes():
 def _different_lines(
         batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words, np.ndarray, np.ndarray]]:
     """Lines and their words, with a mark for the long lines, each different
-    one once, and the hashes of those marked."""
+    one about once in a task, and the hashes of those marked."""
+    seen = set()
     for piece in pieces(batches, "text"):
         lines, _ = split_lines(piece.column("text"))
         words = find_words(lines, lower=True)
         hashes = run_hashes(word_hashes(words), words.first)
         long = np.flatnonzero(words.counts() >= LEAST_WORDS)
+        if len(seen) > REMEMBERED_LINES:
+            seen.clear()
         marked = np.zeros(len(lines), dtype=bool)
-        marked[long[np.unique(hashes[long], return_index=True)[1]]] = True
+        for line, own in zip(long.tolist(), hashes[long].tolist()):
+            if own not in seen:
+                seen.add(own)
+                marked[line] = True
         if marked.any():
             yield lines, words, marked, hashes[marked].view(np.int64)
 
@@ -161,16 +181,41 @@ def similar(a: str, b: str, least: float = LEAST_SIMILARITY) -> bool:
         aligned_edits(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed)
 
 
-def _pair_counts(text: str) -> np.ndarray:
-    """How often each kind of character pair occurs.  One edit changes at most
-    four of these counts by one."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return np.bincount((points[1:] * np.uint32(61) + points[:-1]) % np.uint32(2048), minlength=2048)
+def simhashes(texts: list[str]) -> np.ndarray:
+    """A row of SIMHASH_WORDS words for each text: majority bits over the hashes
+    of its different words."""
+    words = find_words(pa.array(texts, pa.large_string()))
+    hashes = word_hashes(words)
+    of_text = np.repeat(np.arange(len(texts)), words.counts())
+    order = np.lexsort((hashes, of_text))
+    hashes, of_text = hashes[order], of_text[order]
+    new = np.append(True, (hashes[1:] != hashes[:-1]) | (of_text[1:] != of_text[:-1]))
+    hashes, of_text = hashes[new], of_text[new]
+    wide = np.stack([mix(hashes + np.uint64(i)) for i in range(SIMHASH_WORDS)], axis=1)
+    starts = np.searchsorted(of_text, np.arange(len(texts) + 1))
+    counts = np.add.reduceat(np.unpackbits(wide.view(np.uint8), axis=1), starts[:-1], axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > np.diff(starts)[:, None], axis=1).view(np.uint64)
+
+
+def link_similar(hashes: list[int], texts: list[str]) -> list[tuple[int, int]]:
+    """Links that connect all similar texts; those already connected aren't
+    compared again."""
+    prints = simhashes(texts)
+    root, links = np.arange(len(texts)), []
+    for i in range(len(texts) - 1):
+        others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+        if not len(others):
+            continue
+        differing = np.bitwise_count(prints[others] ^ prints[i]).sum(axis=1, dtype=np.int32)
+        for j in others[differing <= MOST_DIFFERING * 64 * SIMHASH_WORDS].tolist():
+            if root[i] != root[j] and similar(texts[i], texts[j]):
+                root[root == root[j]] = root[i]
+                links.append((hashes[i], hashes[j]))
+    return links
 
 
 def _similar_lines():
-    """A column function from members (hash, line) to links; members already
-    linked through others aren't compared again."""
+    """A column function from members (hash, line) to links."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def link(groups: pa.Array) -> pa.Array:
@@ -178,18 +223,8 @@ def _similar_lines():
         for group in groups:
             members = sorted(group.as_py(), key=lambda m: m["hash"])
             texts = [" ".join(m["line"].encode().lower().decode().split()) for m in members]
-            sizes = np.array([len(t) for t in texts])
-            counts = np.array([_pair_counts(t) for t in texts])
-            root, links = np.arange(len(members)), []
-            for i in range(len(members) - 1):
-                others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
-                edits = (1 - LEAST_SIMILARITY) * np.maximum(sizes[others], sizes[i]) + 1e-9
-                near = np.abs(counts[others] - counts[i]).sum(axis=1) <= 4 * edits
-                for j in others[near].tolist():
-                    if root[i] != root[j] and similar(texts[i], texts[j]):
-                        root[root == root[j]] = root[i]
-                        links.append({"a": members[i]["hash"], "b": members[j]["hash"]})
-            out.append(links)
+            links = link_similar([m["hash"] for m in members], texts)
+            out.append([{"a": a, "b": b} for a, b in links])
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     return link
@@ -214,13 +249,15 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     roots."""
     same = Window.partitionBy("key")
     shared = written(lines_by_key(documents).select(
-        "key", "item", F.count("*").over(same).alias("size"),
-        F.min("item").over(same).alias("low"), F.max("item").over(same).alias("high"))
-        .where("low < high").select("key", "item", "size"), "line-groups")
-    # Similar lines mostly meet under several keys; they are compared once.
-    groups = written(group_members(shared).select(F.array_sort("members").alias("members"))
-                     .distinct().select(F.xxhash64("members").alias("group"),
-                                        F.explode("members").alias("hash")), "compared-lines")
+        "key", "item", F.min("item").over(same).alias("low"), F.max("item").over(same).alias("high"))
+        .where("low < high").select("key", "item").distinct(), "shared-keys")
+    sized = shared.withColumn("size", F.count("*").over(same))
+    # Similar lines mostly meet under several keys; such groups start with the
+    # same line and become one.
+    members = group_members(sized).select(F.array_sort("members").alias("members"))
+    group = F.when(F.size("members") <= SMALL_GROUP, F.element_at("members", 1)).otherwise(F.xxhash64("members"))
+    groups = written(members.select(group.alias("group"), F.explode("members").alias("hash")).distinct(),
+                     "compared-lines")
     texts = written(_line_texts(documents, groups.select("hash").distinct()), "line-texts")
     members = (groups.join(texts.hint("merge"), "hash").groupBy("group")
                .agg(F.collect_list(F.struct("hash", "line")).alias("members")))
@@ -258,18 +295,19 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     also with an empty text if all its lines are gone; null texts stay null.
     Rows with equal id and text count as one and get the same result.
     """
-    keyed = documents.withColumn(ROW, F.xxhash64("doc_id", "text"))
-    removed = written(repeated_lines(keyed).withColumnRenamed("removed", REMOVED), "removed-lines")
+    keyed = documents.select(F.struct("*").alias("document"), "doc_id", "text",
+                             F.xxhash64("doc_id", "text").alias(ROW))
+    removed = written(repeated_lines(keyed), "removed-lines")
     lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), REMOVED)
-    text = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    # How much is removed has no bound, so it is never broadcast.
-    cleaned = keyed.join(removed.hint("merge"), ROW, "left").withColumn(
-        "text", F.when(F.col(REMOVED).isNull(), F.col("text")).otherwise(text))
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    made = {"text": text}
     if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(
-            documents.schema["n_chars"].dataType))
-    return cleaned.select(*documents.columns)
+        made["n_chars"] = F.char_length(text).cast(documents.schema["n_chars"].dataType)
+    # How much is removed has no bound, so it is never broadcast.
+    return keyed.join(removed.hint("merge"), ROW, "left").select(
+        *[made.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def documents_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:

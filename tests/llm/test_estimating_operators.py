@@ -141,3 +141,13 @@ def test_edited_copy_leaves_nothing_in_the_pipeline(spark, table, prose, tmp_pat
         docs = stage(spark, docs, str(tmp_path))
     left = {r.doc_id: r.text for r in docs.collect()}
     assert left.pop(2, "") == "" and left == {1: "\n".join(lines), 3: prose(800, 80)}
+
+
+def test_fingerprints_tell_similar_lines_from_others(prose):
+    lines = [prose(i, 8 + i % 50) for i in range(200)]
+    edited = [" ".join("new" if (n + i) % 9 == 0 else w for n, w in enumerate(line.split()))
+              for i, line in enumerate(lines)]
+    own, other = line_dedup.simhashes(lines), line_dedup.simhashes(edited)
+    most = line_dedup.MOST_DIFFERING * 64 * line_dedup.SIMHASH_WORDS
+    assert np.bitwise_count(own ^ other).sum(axis=1).max() <= most
+    assert np.mean(np.bitwise_count(own ^ np.roll(other, 1, axis=0)).sum(axis=1) <= most) < 0.05
