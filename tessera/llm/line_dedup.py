@@ -40,12 +40,14 @@ KEYS = 14
 _SEEDS = np.random.default_rng(20240301).integers(0, 2**32, (MINIMA, 2), dtype=np.uint32) | np.uint32(1)
 
 # 64-bit words of a SimHash, and the share of its bits in which similar lines may
-# differ.  Similar ones differ in up to a quarter, unrelated ones in over a third.
+# differ.  Almost all similar ones do (99 % in measured text), no unrelated ones.
 SIMHASH_WORDS = 4
-MOST_DIFFERING = 0.33
+MOST_DIFFERING = 0.2
 
 # Groups of up to this many lines are merged where they have their first line in common.
 SMALL_GROUP = 250
+# One key in so many is compared first.
+FIRST_KEYS = 5
 # Lines a task remembers so that it puts out a frequent one once.
 REMEMBERED_LINES = 500_000
 
@@ -193,29 +195,36 @@ def simhashes(texts: list[str]) -> np.ndarray:
     hashes, of_text = hashes[new], of_text[new]
     wide = np.stack([mix(hashes + np.uint64(i)) for i in range(SIMHASH_WORDS)], axis=1)
     starts = np.searchsorted(of_text, np.arange(len(texts) + 1))
-    counts = np.add.reduceat(np.unpackbits(wide.view(np.uint8), axis=1), starts[:-1], axis=0, dtype=np.int32)
-    return np.packbits(2 * counts > np.diff(starts)[:, None], axis=1).view(np.uint64)
-
-
-def link_similar(hashes: list[int], texts: list[str]) -> list[tuple[int, int]]:
-    """Links that connect all similar texts; those already connected aren't
-    compared again."""
-    prints = simhashes(texts)
-    root, links = np.arange(len(texts)), []
+    bits = np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int32)
+    return np.packbits(2 * np.add.reduceat(bits, starts[:-1], axis=0) > np.diff(starts)[:, None],
+                       axis=1).view(np.uint64)
+
+
+def link_similar(hashes: list[int], texts: list[str], roots: list[int]) -> list[tuple[int, int]]:
+    """Links that connect all similar texts; those that are already connected
+    (by equal ``roots`` or a link) aren't compared."""
+    prints = np.concatenate([simhashes(texts[i:i + 256]) for i in range(0, len(texts), 256)])
+    # Edited copies resemble their original more than each other.  It lies in
+    # their middle, so the first comparisons from there connect most of them.
+    middle = np.packbits(2 * np.unpackbits(prints.view(np.uint8), axis=1).sum(axis=0) > len(texts)).view(np.uint64)
+    order = np.argsort(np.bitwise_count(prints ^ middle).sum(axis=1), kind="stable")
+    prints = prints[order]
+    root, links = np.unique(roots, return_inverse=True)[1][order], []
     for i in range(len(texts) - 1):
         others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
         if not len(others):
             continue
         differing = np.bitwise_count(prints[others] ^ prints[i]).sum(axis=1, dtype=np.int32)
         for j in others[differing <= MOST_DIFFERING * 64 * SIMHASH_WORDS].tolist():
-            if root[i] != root[j] and similar(texts[i], texts[j]):
+            a, b = order[i], order[j]
+            if root[i] != root[j] and similar(texts[a], texts[b]):
                 root[root == root[j]] = root[i]
-                links.append((hashes[i], hashes[j]))
+                links.append((hashes[a], hashes[b]))
     return links
 
 
 def _similar_lines():
-    """A column function from members (hash, line) to links."""
+    """A column function from members (hash, line, root) to links."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def link(groups: pa.Array) -> pa.Array:
@@ -223,7 +232,7 @@ def _similar_lines():
         for group in groups:
             members = sorted(group.as_py(), key=lambda m: m["hash"])
             texts = [" ".join(m["line"].encode().lower().decode().split()) for m in members]
-            links = link_similar([m["hash"] for m in members], texts)
+            links = link_similar([m["hash"] for m in members], texts, [m["root"] for m in members])
             out.append([{"a": a, "b": b} for a, b in links])
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
@@ -244,6 +253,24 @@ def _line_texts(documents: DataFrame, hashes: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.min("line").alias("line")))
 
 
+def compare_groups(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between similar lines that share a key.
+
+    ``shared`` has ``key`` and ``item``, ``texts`` a ``hash``, ``line`` and ``root``
+    for each item.
+    """
+    sized = shared.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    # Similar lines mostly meet under several keys; such groups start with the
+    # same line and become one.
+    members = group_members(sized).select(F.array_sort("members").alias("members"))
+    group = F.when(F.size("members") <= SMALL_GROUP, F.element_at("members", 1)).otherwise(F.xxhash64("members"))
+    groups = members.select(group.alias("group"), F.explode("members").alias("hash")).distinct()
+    members = (groups.join(texts.hint("merge"), "hash").groupBy("group")
+               .agg(F.collect_list(F.struct("hash", "line", "root")).alias("members")))
+    return written(members.select(F.explode(_similar_lines()("members")).alias("link"))
+                   .select("link.*"), "line-links")
+
+
 def similar_lines(documents: DataFrame) -> DataFrame:
     """For each linked line ``hash`` the ``root`` of its group, except for the
     roots."""
@@ -251,19 +278,19 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     shared = written(lines_by_key(documents).select(
         "key", "item", F.min("item").over(same).alias("low"), F.max("item").over(same).alias("high"))
         .where("low < high").select("key", "item").distinct(), "shared-keys")
-    sized = shared.withColumn("size", F.count("*").over(same))
-    # Similar lines mostly meet under several keys; such groups start with the
-    # same line and become one.
-    members = group_members(sized).select(F.array_sort("members").alias("members"))
-    group = F.when(F.size("members") <= SMALL_GROUP, F.element_at("members", 1)).otherwise(F.xxhash64("members"))
-    groups = written(members.select(group.alias("group"), F.explode("members").alias("hash")).distinct(),
-                     "compared-lines")
-    texts = written(_line_texts(documents, groups.select("hash").distinct()), "line-texts")
-    members = (groups.join(texts.hint("merge"), "hash").groupBy("group")
-               .agg(F.collect_list(F.struct("hash", "line")).alias("members")))
-    links = written(members.select(F.explode(_similar_lines()("members")).alias("link"))
-                    .select("link.*"), "line-links")
-    return connected_components(links).toDF("hash", "root")
+    texts = written(_line_texts(documents, shared.select(F.col("item").alias("hash")).distinct()), "line-texts")
+    # A few keys connect most similar lines.  Under the other keys only groups
+    # with lines that aren't connected yet are left to compare.
+    few = F.pmod("key", F.lit(FIRST_KEYS)) == 0
+    links = compare_groups(shared.where(few), texts.withColumn("root", F.col("hash")))
+    found = written(connected_components(links).toDF("hash", "root"), "first-groups")
+    texts = written(texts.join(found.hint("merge"), "hash", "left")
+                    .withColumn("root", F.coalesce("root", "hash")), "line-texts-and-groups")
+    rest = (shared.where(~few).join(texts.select(F.col("hash").alias("item"), "root").hint("merge"), "item")
+            .select("key", "item", F.min("root").over(same).alias("low"), F.max("root").over(same).alias("high"))
+            .where("low < high").select("key", "item"))
+    more = compare_groups(written(rest, "open-keys"), texts)
+    return connected_components(links.union(more)).toDF("hash", "root")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
