@@ -16,6 +16,7 @@ Attack means any label other than exactly ``normal.``.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.functions import array_to_vector
@@ -43,6 +44,12 @@ LOGISTIC_FIELDS = ["duration", "src_bytes", "dst_bytes"] + [f"f{i:02d}" for i in
 RECORD_COLUMNS = ["file", "line_no", "arrived", "source"] + FIELD_NAMES
 NORMAL_LABEL = "normal."
 TABLES = {"train": "netlog_train", "test": "netlog_test"}
+# Declared, so that a load without any lines can be read too.
+LOAD_SCHEMAS = {
+    "loads": "file string, line_no int, arrived timestamp_ntz, " + ", ".join(
+        f"{name} {'bigint' if name in INTEGER_FIELDS else 'double' if name in RATE_FIELDS else 'string'}"
+        for name in FIELD_NAMES) + ", line string, reason string, source string, status string, load_id string",
+    "files": "file string, load_id string"}
 
 
 # ---------------------------------------------------------------- loading
@@ -108,17 +115,38 @@ def parsed_lines(spark: SparkSession, data_dir: str, sources=("train",)) -> Data
     return parse_lines(distinct_lines(log_lines(spark, data_dir, sources)))
 
 
-def records(spark: SparkSession, data_dir: str, sources=("train",), with_line: bool = False,
-            where: Column | None = None) -> DataFrame:
-    """Valid records, each (file, line_no) once, in the declared schema; only
-    those that meet ``where``, if given.
+def records(spark: SparkSession, data_dir: str, sources=("train",), with_line: bool = False) -> DataFrame:
+    """Valid records, each (file, line_no) once, in the declared schema.
 
-    Copies of a line are equal, so they are dropped last: only the columns a
-    query uses, of the records it keeps, are shuffled."""
-    cols = RECORD_COLUMNS + (["line"] if with_line else [])
-    valid = parse_lines(log_lines(spark, data_dir, sources)).where("valid")
-    kept = valid if where is None else valid.where(where)
-    return distinct_lines(kept.select(*cols))
+    They come from the session's typed tables, so only the first query after
+    new files have arrived parses any lines, and later ones read the columns
+    and rows they need."""
+    tables = [loaded_records(spark, typed_log(spark, data_dir, s), with_line) for s in sources]
+    return reduce(DataFrame.unionByName, tables)
+
+
+# Typed tables of this process's sessions: by application, folder and source,
+# the input files (path, size, modification time) that were loaded and the table.
+_typed_logs: dict[tuple, tuple[frozenset, str]] = {}
+
+
+def typed_log(spark: SparkSession, data_dir: str, source: str) -> str:
+    """The folder of the typed table of one log, brought up to date first.
+
+    If input files were added, the capture files they bring are loaded.  If
+    some were changed or removed, the table is built anew."""
+    key = (spark.sparkContext.applicationId, data_dir, source)
+    info = ["file_path", "file_size", "file_modification_time"]
+    found = frozenset(map(tuple, read_table(spark, data_dir, TABLES[source])
+                          .select(*[f"_metadata.{i}" for i in info]).distinct().collect()))
+    known, target = _typed_logs.get(key, (None, None))
+    if known == found:
+        return target
+    if known is None or not known <= found:
+        target = scratch_path(spark, f"typed-{source}-log")
+    load_connection_logs(spark, data_dir, target, (source,))
+    _typed_logs[key] = found, target
+    return target
 
 
 def is_attack(label: str = "label") -> Column:
@@ -186,7 +214,8 @@ def committed_loads(spark: SparkSession, target: str) -> list[str]:
 
 
 def _committed_rows(spark: SparkSession, target: str, committed: list[str], part: str = "loads") -> DataFrame:
-    return spark.read.parquet(f"{target}/{part}").where(F.col("load_id").isin(committed))
+    return (spark.read.schema(LOAD_SCHEMAS[part]).parquet(f"{target}/{part}")
+            .where(F.col("load_id").isin(committed)))
 
 
 def loaded_records(spark: SparkSession, target: str, with_line: bool = False) -> DataFrame:
@@ -204,17 +233,15 @@ def loaded_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 
 def ingest_connection_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load training and test logs into a fresh typed record table and
-    return it (one row per record, re-delivered lines once)."""
-    target = scratch_path(spark, "connection-records")
-    load_connection_logs(spark, data_dir, target)
-    return loaded_records(spark, target)
+    """All records of the training and test logs from their typed tables, after
+    loading what has arrived (one row per record, re-delivered lines once)."""
+    return records(spark, data_dir, ("train", "test"))
 
 
 def connection_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of both logs that are not valid records, with the reason."""
-    return (parsed_lines(spark, data_dir, ("train", "test")).where(~F.col("valid"))
-            .select("source", "file", "line_no", "line", "reason"))
+    return reduce(DataFrame.unionByName,
+                  [loaded_quarantine(spark, typed_log(spark, data_dir, s)) for s in TABLES])
 
 
 def connection_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +394,7 @@ def long_no_reply_by_protocol_of(recs: DataFrame) -> DataFrame:
 
 def long_no_reply_by_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
     """``long_no_reply_by_protocol_of`` over the records parsed from the training log in ``data_dir``."""
-    return long_no_reply_by_protocol_of(records(spark, data_dir, where=long_no_reply()))
+    return long_no_reply_by_protocol_of(records(spark, data_dir))
 
 
 TCP_LONG_NO_REPLY_STATEMENT = """
@@ -378,9 +405,9 @@ WHERE protocol_type = 'tcp' AND duration > 1000 AND dst_bytes = 0
 
 
 def tcp_long_no_reply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long TCP connections with no reply bytes, answered in SQL over the long
-    unanswered records registered as the view ``connection_records``."""
-    records(spark, data_dir, where=long_no_reply()).createOrReplaceTempView("connection_records")
+    """Long TCP connections with no reply bytes, answered in SQL over all training
+    records, registered as the view ``connection_records``."""
+    records(spark, data_dir).createOrReplaceTempView("connection_records")
     return spark.sql(TCP_LONG_NO_REPLY_STATEMENT)
 
 
