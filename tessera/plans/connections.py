@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ranking import rank_rows, top_k
 from tessera.operators.sampling import sample_fixed_size, sample_fraction
+from tessera.operators.sets import subtract_rows
 from tessera.operators.stats import column_stats, unpivot_columns
 from tessera.sources.tables import read_table
 from tessera.session import scratch_path, written_once
@@ -303,6 +304,13 @@ def any_field_equals_count(spark: SparkSession, data_dir: str, text: str = NORMA
     return any_field_equals_count_of(records(spark, data_dir, with_line=True), text=text)
 
 
+def novel_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test log lines, valid or not, whose text never occurs in the training log:
+    the traffic on which a detector can't rely on having seen it."""
+    test = distinct_lines(log_lines(spark, data_dir, ("test",))).select("file", "line_no", "line")
+    return subtract_rows(test, log_lines(spark, data_dir), ["line"])
+
+
 def subtract_normal_lines(spark: SparkSession, data_dir: str, text: str = NORMAL_LABEL) -> DataFrame:
     """Training rows whose line equals no line containing ``text``.
 
@@ -756,6 +764,11 @@ FROM ({_raw_sql('netlog_train', 'train')})
 ANY_FIELD_EQUALS_COUNT_SQL = _over_train(
     "SELECT count(*) FILTER (WHERE list_contains(string_split(line, ','), 'normal.')) AS matching FROM records")
 
+NOVEL_TEST_LINES_SQL = """
+SELECT DISTINCT file, line_no, line FROM netlog_test t
+WHERE NOT EXISTS (SELECT 1 FROM netlog_train r WHERE r.line = t.line)
+"""
+
 SUBTRACT_NORMAL_LINES_SQL = f"""
 WITH lines AS ({_raw_sql('netlog_train', 'train')})
 SELECT file, line_no, line FROM lines

@@ -74,6 +74,17 @@ def test_subtract_rows_keeps_repeats_of_the_rest(spark):
     assert sorted(r[0] for r in subtract_rows(left, right).collect()) == [1, 1, 3]
 
 
+def test_subtract_rows_by_some_columns_and_a_full_bitmap(spark):
+    """With eight bits nearly every row looks present and is compared."""
+    left = spark.range(-50, 50).selectExpr("id", "id % 7 as x", "if(id % 9 = 0, null, string(id)) as t")
+    right = spark.range(0, 80).selectExpr("if(id % 9 = 0, null, string(id)) as t", "id % 3 as x")
+    want = {i for i in range(-50, 0) if i % 9}
+    for bits in (1 << 27, 8):
+        got = subtract_rows(left, right, ["t"], bits)
+        assert got.columns == left.columns and {r["id"] for r in got.collect()} == want
+    assert subtract_rows(left, right.where("x > 5"), ["t"]).count() == 100
+
+
 def test_column_stats_sample_variance(spark):
     df = spark.createDataFrame([("normal.", 0), ("normal.", 10), ("normal.", 20), ("guess.", 2000)],
                                "label string, duration bigint")
