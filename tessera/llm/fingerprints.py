@@ -93,7 +93,7 @@ def decode(fingerprint: str) -> np.ndarray:
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """Columns ``doc_id``, ``text`` and ``next_text``: the text of the document
+    """Columns ``doc_id`` (long), ``text`` and ``next_text``: the text of the document
     that follows by descending id, and for the last one that of the first.
 
     Null texts count as empty.  Rows with the same id follow one another by
@@ -103,25 +103,27 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                               (-F.col("doc_id")).cast("double").alias("at"))
+                               F.bitwise_not("doc_id").alias("at"))
+    # Doubles only cut the ranges: large ids would be equal as such.
+    ordered = ordered.withColumn("cut", F.col("at").cast("double"))
     ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = ordered.agg(F.percentile_approx("at", [i / ranges for i in range(1, ranges)], 4 * ranges)
+    cuts = ordered.agg(F.percentile_approx("cut", [i / ranges for i in range(1, ranges)], 4 * ranges)
                        ).first()[0]
     splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
-    ordered = Bucketizer(splits=splits, inputCol="at", outputCol="range",
-                         handleInvalid="keep").transform(ordered)
+    ordered = Bucketizer(splits=splits, inputCol="cut", outputCol="range",
+                         handleInvalid="keep").transform(ordered).drop("cut")
     ordered = ordered.withColumn("range", F.coalesce("range", F.lit(float(len(splits)))))
     heads = ordered.groupBy("range").agg(F.min("at").alias("at")).orderBy("range").collect()
     if not heads:
         return documents.select("doc_id", "text", F.col("text").alias("next_text"))
     before = spark.createDataFrame(
         [(row["range"], row["at"], heads[i - 1]["range"]) for i, row in enumerate(heads)],
-        "range double, at double, goes_to double")
+        "range double, at long, goes_to double")
     same = (ordered["range"] == before["range"]) & ordered["at"].eqNullSafe(before["at"])
     borders = (ordered.join(F.broadcast(before), same)
                .groupBy("goes_to").agg(F.min("text").alias("text"))
                .select(F.lit(None).cast("long").alias("doc_id"), "text",
-                       F.lit(None).cast("double").alias("at"), F.col("goes_to").alias("range"),
+                       F.lit(None).cast("long").alias("at"), F.col("goes_to").alias("range"),
                        F.lit(True).alias("border")))
     place = Window.partitionBy("range").orderBy("border", F.asc_nulls_last("at"), "text")
     return (ordered.withColumn("border", F.lit(False)).unionByName(borders)

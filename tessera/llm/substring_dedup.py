@@ -1,11 +1,10 @@
 """Remove word passages that an earlier document already has.
 
-Each document is parsed into factors relative to all documents with smaller
-ids: greedily, the longest run of words copied from one of them.  Factors of
-WINDOW words or more are duplicates.  The index of reference passages holds
-the earliest document of every repeated window; its blocks are shuffle
-partitions by window hash.  Windows across the border of two factors are
-looked up like all others, so no repeat is missed there.
+Each document is cut into factors that documents with smaller ids have too.  An
+index holds every repeated window of WINDOW words with the earliest document that
+has it; neighbouring windows with the same earliest document form a factor.  So a
+passage copied from one document is several factors where an even earlier one has
+part of it.  Each window is looked up, so no repeat is missed at their borders.
 
 To keep unique text out of the index, each window is first known by an anchor,
 the smallest hash of its short word sequences.  Equal windows have equal
@@ -97,12 +96,15 @@ def earlier_windows(documents: DataFrame) -> DataFrame:
                    "earlier-windows")
 
 
-def factors(sources: np.ndarray) -> list[tuple[int, int, int]]:
+def factors(sources: np.ma.MaskedArray) -> list[tuple[int, int, int]]:
     """Copied runs of words as (first word, words, source id).  ``sources`` has
-    the source id of each window, or -1; a run ends where the source changes."""
-    change = np.flatnonzero(np.diff(sources, prepend=-1, append=-1))
-    return [(a, b - a + WINDOW - 1, int(sources[a]))
-            for a, b in zip(change.tolist(), change[1:].tolist(), strict=False) if sources[a] >= 0]
+    the source id of each window, masked if there is none; a run ends where the
+    source changes."""
+    ids, number = np.unique(sources.data, return_inverse=True)
+    number = np.where(sources.mask, -1, number)
+    change = np.flatnonzero(np.diff(number, prepend=-1, append=-1))
+    return [(a, b - a + WINDOW - 1, int(ids[number[a]]))
+            for a, b in zip(change.tolist(), change[1:].tolist(), strict=False) if number[a] >= 0]
 
 
 def deduplicate_passages(documents: DataFrame) -> DataFrame:
@@ -110,13 +112,13 @@ def deduplicate_passages(documents: DataFrame) -> DataFrame:
     kept words, joined by spaces) and ``spans``, the copied runs of words.
 
     A word is removed if some window of WINDOW words around it also starts in
-    a document with a smaller, non-negative id.  Windows are compared by 64-bit
+    a document with a smaller id.  Windows are compared by 64-bit
     hashes.  A null text has no words; a document without an id is left whole
     and is no source; rows with the same id don't count as earlier than each
     other.  Other columns are left out.
     """
     documents = documents.select("doc_id", "text")
-    known = earlier_windows(documents.where("doc_id >= 0 and text is not null"))
+    known = earlier_windows(documents.where("doc_id is not null and text is not null"))
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept_sha256:string,"
                  "spans:array<struct<start:bigint,words:bigint,source:bigint>>>")
@@ -151,13 +153,13 @@ def deduplicate_passages(documents: DataFrame) -> DataFrame:
             .select("doc_id", parse("text", "windows").alias("parsed")).select("doc_id", "parsed.*"))
 
 
-def _sources(hashes: np.ndarray, earlier: pa.StructArray) -> np.ndarray:
-    """Source id of each window, -1 where no earlier document has it."""
+def _sources(hashes: np.ndarray, earlier: pa.StructArray) -> np.ma.MaskedArray:
+    """Source id of each window, masked where no earlier document has it."""
     known, source = (earlier.field(n).to_numpy() for n in ("hash", "source"))
     order = np.argsort(known.view(np.uint64))
     known, source = known.view(np.uint64)[order], source[order]
     place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where(known[place] == hashes, source[place], -1)
+    return np.ma.MaskedArray(source[place], known[place] != hashes)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

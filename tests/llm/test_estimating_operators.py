@@ -71,6 +71,9 @@ def test_fingerprints_estimate_shared_shingles(prose):
 
 def test_document_fingerprints_edit_texts(spark, table, odd_rows, tmp_path):
     rows = [r for r in odd_rows if r[0] not in (None, 5, 7)]
+    # Ids that are equal as doubles, and the smallest and largest there are.
+    rows += [(2**60 + i, f"text {5 - i} of a long id") for i in range(5)]
+    rows += [(-2**63, "smallest"), (-2**63 + 1, "next"), (2**63 - 1, "largest"), (-3, "negative")]
     table(rows).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
     ordered = sorted(rows, key=lambda r: -r[0])

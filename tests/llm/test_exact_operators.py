@@ -44,7 +44,8 @@ def test_token_counts_of_no_documents(table):
 def test_passages_of_earlier_documents_are_removed(table, odd_rows, prose):
     shared = prose(100, 13)
     rows = [*odd_rows, (20, f"{prose(21, 9)} {shared} {prose(22, 9)}"), (21, shared),
-            (22, f"{prose(23, 5)} {shared[:-1]}"), (23, f"{shared} {prose(22, 9)} end")]
+            (22, f"{prose(23, 5)} {shared[:-1]}"), (23, f"{shared} {prose(22, 9)} end"),
+            (-2, prose(24, 20)), (-1, prose(24, 20)), (-2**63, f"{shared} x"), (24, prose(24, 20))]
     got = {}
     for r in substring_dedup.deduplicate_passages(table(rows)).collect():
         got.setdefault(r.doc_id, set()).add((r.n_words, r.n_removed, r.kept_sha256))
