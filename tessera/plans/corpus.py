@@ -297,7 +297,7 @@ def bigram_presence_vectors(spark: SparkSession, data_dir: str, k: int = 100) ->
 # Tasks that train word vectors side by side.  Spark averages their models, so
 # the number is part of the result and does not follow the input or the
 # cluster; raise it for corpora of many million tokens.
-WORD2VEC_PARTITIONS = 1
+WORD2VEC_PARTITIONS = 4
 
 
 def word2vec(size: int, tokens_col: str, out: str, partitions: int = WORD2VEC_PARTITIONS,
