@@ -152,14 +152,28 @@ def test_benchmark_passages(spark, table, odd_rows, prose):
                 if tuple(own[at:at + n]) in windows:
                     hit[at:at + n] = [True] * n
                     ids.add(item)
-        want.append(repr((i, len(own), sum(hit), sorted(ids - {None}))))
-    for block in (1_000_000, 7):  # at once, and in several blocks
-        found = decontamination.contamination(benchmark, block)
-        got = table(rows).select("doc_id", found(F.col("text")).alias("c")).collect()
-        assert sorted(repr((r.doc_id, r.c.n_words, r.c.n_hit, sorted(r.c["items"])))
-                      for r in got) == sorted(want)
-    assert {30, 32, 34}.isdisjoint(
-        r.doc_id for r in decontamination.drop_contaminated(table(rows), benchmark).collect())
+        want.append((i, len(own), sum(hit), sorted(ids - {None})))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    for bits, most in ((1 << 26, before), (8, "-1")):  # a useless map, and no broadcast join
+        spark.conf.set(limit, most)
+        try:
+            documents, hits = decontamination.contamination(table(rows), benchmark, bits)
+            got = documents.join(hits, "key", "left").collect()
+        finally:
+            spark.conf.set(limit, before)
+        assert sorted(repr((r.doc_id, r.n_words, r.n_hit or 0, r["items"] or [])) for r in got) == sorted(map(repr, want))
+    kept = decontamination.drop_contaminated(table(rows), benchmark)
+    clean = [row for row, found in zip(rows, want, strict=True) if found[2] == 0]
+    assert sorted(repr((r.doc_id, r.text)) for r in kept.collect()) == sorted(map(repr, clean))
+    assert kept.columns == table([]).columns
+
+
+def test_benchmark_passages_without_documents_or_items(spark, table, odd_rows):
+    nothing = spark.createDataFrame([], "item_id string, text string")
+    some = spark.createDataFrame([("a", "one")], "item_id string, text string")
+    assert decontamination.drop_contaminated(table(odd_rows), nothing).count() == len(odd_rows)
+    assert decontamination.drop_contaminated(table([]), some).count() == 0
 
 
 def test_packing_keeps_every_token(table, odd_rows, tokenizer):
