@@ -10,6 +10,7 @@
   data in one task: a range-partitioned sort is checkpointed, each partition
   is counted, and a row's rank is its partition's offset plus its position
   inside the partition.
+* ``running_sums`` adds up values along an order in the same way.
 """
 
 from __future__ import annotations
@@ -69,3 +70,21 @@ def rank_rows(df: DataFrame, order: list[Column], rank_col: str = "rank",
                   .withColumn("__rr_pos", F.col("__rr_pos") - F.col("__rr_start") + 1)
                   .drop("__rr_start"))
     return placed.withColumn(rank_col, F.col("__rr_pos")).drop("__rr_part", "__rr_mid", "__rr_idx", "__rr_offset", "__rr_pos")
+
+
+def running_sums(df: DataFrame, group: str, order: str, sums: dict[str, str]) -> DataFrame:
+    """Add, for each ``{new column: column}``, the sum of the column over the rows
+    of the same ``group`` up to this one by ``order``.
+
+    Rows are cut into ranges, so a group with very many rows is spread over
+    tasks; each adds the totals of the ranges before its own."""
+    checkpoint_dir(df.sparkSession)
+    cut = df.repartitionByRange(group, order).checkpoint(eager=True).withColumn("_range", F.spark_partition_id())
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range and group within it.
+    totals = (cut.groupBy(group, "_range").agg(*[F.sum(c).alias(f"_{new}") for new, c in sums.items()])
+              .select(group, "_range", *[F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)).alias(f"_{new}")
+                                         for new in sums]))
+    inside = Window.partitionBy(group, "_range").orderBy(order)
+    return cut.join(broadcast_if_small(totals), [group, "_range"]).select(
+        *df.columns, *[(F.sum(c).over(inside) + F.col(f"_{new}")).alias(new) for new, c in sums.items()])

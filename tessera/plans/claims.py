@@ -13,14 +13,17 @@ with the smallest (file, line_no) is kept.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessera.functions.hashing import uniform, uniform_sql
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, fits
 from tessera.operators.ranking import rank_rows
 from tessera.operators.stats import column_stats, unpivot_columns
 from tessera.session import scratch_path, written_once
@@ -33,6 +36,8 @@ SCORE_COLUMNS = ["id"] + CATEGORY_COLUMNS + CONTINUOUS_COLUMNS
 TABLES = {"train": "claim_rows", "score": "claim_queue"}
 SPLIT_SEED = 2024
 SPLIT_WEIGHTS = {"train": 0.7, "holdout": 0.3}
+# Claims that a task encodes at once with a dictionary too large for one machine.
+BLOCK_ROWS = 20_000
 # Value used for a missing continuous field in model features.
 MISSING_VALUE = -1.0
 ID_PATTERN = "\\A[0-9]+\\z"
@@ -160,10 +165,13 @@ def encode_claim_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_claim_categories_of(claims(spark, data_dir, "train"), claims(spark, data_dir, "score"))
 
 
-def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_code") -> DataFrame:
+def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_code",
+                most_values: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``<cat>_code`` for all 116 category columns, as plain numbers: the
-    dictionary code, or the dictionary size for a value not in it.  The
-    dictionary is part of the model, so every task holds it."""
+    dictionary code, or the dictionary size for a value not in it.  A dictionary
+    of up to ``most_values`` goes to every task, a larger one stays distributed."""
+    if not fits(dictionary, most_values):
+        return encode_in_blocks(claims_df, dictionary, suffix)
     labels = [r["value"] for r in dictionary.select("value", "code").orderBy("code").collect()]
     codes = [c + suffix for c in CATEGORY_COLUMNS]
     indexer = StringIndexerModel.from_arrays_of_labels(
@@ -173,6 +181,32 @@ def encode_wide(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_cod
         *claims_df.columns, *[F.col(c).cast("double").alias(c) for c in codes])
 
 
+def encode_in_blocks(claims_df: DataFrame, dictionary: DataFrame, suffix: str = "_code",
+                     rows: int = BLOCK_ROWS) -> DataFrame:
+    """As ``encode_wide``, for a dictionary of any size.
+
+    Claims are cut into blocks of about ``rows``.  Only the different values of a
+    block are joined with the dictionary, and their codes come back to the block,
+    so no task holds more of the dictionary than its own claims use."""
+    blocks = F.greatest(F.ceil(claims_df.select(F.count(F.lit(1))).scalar() / rows), F.lit(1))
+    size = dictionary.count()
+    placed = claims_df.withColumn("_block", F.pmod(F.xxhash64("id"), blocks))
+    used = category_values(placed, ["_block"]).select(F.col("_block").alias("block"), "value").distinct()
+    known = used.join(dictionary.select("value", "code"), "value")
+    codes = [c + suffix for c in CATEGORY_COLUMNS]
+
+    def encode(block: pa.Table, values: pa.Table) -> pa.Table:
+        code_of = values["code"].combine_chunks().cast(pa.float64())
+        out = block.drop_columns("_block")
+        for column, code in zip(CATEGORY_COLUMNS, codes, strict=True):
+            place = pc.index_in(block[column], values["value"])
+            out = out.append_column(code, pc.fill_null(code_of.take(place), float(size)))
+        return out
+
+    schema = StructType([*claims_df.schema.fields, *[StructField(c, DoubleType()) for c in codes]])
+    return placed.groupBy("_block").cogroup(known.groupBy("block")).applyInArrow(encode, schema)
+
+
 def claims_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_unseen_categories_of(claims(spark, data_dir, "train"), claims(spark, data_dir, "score"))
 

@@ -5,11 +5,12 @@ sizes against their allowed error, and shape checks of feature blocks."""
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import claims, connection_models, connections, corpus, integers, text_models
+from tessera.plans import claims, connection_models, connections, corpus, integers, messages, text_models
 
 
 def _majority(df, label="label"):
@@ -172,3 +173,27 @@ def test_sampled_words_within_bounds(spark, sf_dir, name):
 def test_text_embeddings_classifier_beats_majority(spark, sf_dir):
     result = text_models.run_text_classification(spark, sf_dir, "embeddings")
     assert 1 - result["test_error"] > result["test_majority_share"]
+
+
+def test_message_classifier_beats_majority(spark, sf_dir):
+    predictions = messages.classify_messages(spark, sf_dir).persist()
+    testing = predictions.where("split = 'testing'")
+    assert testing.where("predicted = category").count() > _majority(testing, "category") * testing.count()
+    assert predictions.select(F.element_at(F.split("path", "/"), -1).alias("id"), "split").distinct().groupBy(
+        "id").count().where("count > 1").isEmpty()
+
+
+def test_large_dictionaries_give_the_same_codes(spark, small_dir, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(claims, "encode_in_blocks", partial(claims.encode_in_blocks, rows=30))
+    train, score = (claims.claims(spark, small_dir, source) for source in ("train", "score"))
+    dictionary = claims.category_dictionary(train).persist()
+    want = claims.encode_wide(score, dictionary)
+    spark.conf.set(limit, "-1")
+    try:
+        got = claims.encode_wide(score, dictionary, most_values=0)
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    finally:
+        spark.conf.set(limit, before)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import extract_integers
 from tessera.functions.text import (bigrams, normalize_text, parent_folder, tokenize, top_terms_of_runs,
                                     with_term_runs)
 from tessera.operators.features import fit_category_codes
-from tessera.operators.ranking import rank_rows, top_k, top_k_per_group
+from tessera.operators.ranking import rank_rows, running_sums, top_k, top_k_per_group
 from tessera.functions.hashing import uniform
 from tessera.operators.sampling import sample_fixed_size, sample_fraction, split_weighted
 from tessera.operators.sets import subtract_rows
@@ -142,3 +143,21 @@ def test_category_codes_with_unseen_value(spark):
     model = fit_category_codes(train, ["protocol_type"])
     got = {r[0]: r[1] for r in model.transform(test).collect()}
     assert got == {"icmp": 0.0, "tcp": 1.0, "udp": 2.0, "sctp": 3.0}
+
+
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_running_sums_over_any_number_of_ranges(spark, ranges):
+    rows = [("big", i, i % 5, 1) for i in range(200)] + [("small", 3, 4, 1)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "name string, at int, x int, one int")
+        got = running_sums(df, "name", "at", {"total": "x", "rows": "one"}).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert sorted((r["name"], r["at"], r["total"], r["rows"]) for r in got) == sorted(
+        (n, at, sum(x for m, a, x, _ in rows if m == n and a <= at), sum(m == n and a <= at for m, a, *_ in rows))
+        for n, at, *_ in rows)

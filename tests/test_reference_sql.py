@@ -11,7 +11,7 @@ import pytest
 
 from tests.conftest import assert_same
 
-MODULES = ["connections", "claims", "corpus", "integers"]
+MODULES = ["connections", "claims", "corpus", "integers", "messages", "traffic_changes"]
 
 
 def _cases():
