@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.plans import connections
+from tessera.plans import connection_models, connections
 from tessera.session import in_bounded_tasks
 
 
@@ -20,3 +20,10 @@ def test_load_shares_out_a_long_log(spark, small_dir, tmp_path, monkeypatch):
     connections.load_connection_logs(spark, small_dir, str(tmp_path / "log"), ("train",))
     loaded = connections.loaded_records(spark, str(tmp_path / "log"))
     assert loaded.exceptAll(whole).isEmpty() and whole.exceptAll(loaded).isEmpty()
+
+
+def test_fit_shares_out_a_long_log(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(connection_models, "FIT_TASK_RECORDS", 100)
+    training = connection_models.training_records(spark, small_dir)
+    sizes = training.rdd.glom().map(len).collect()
+    assert sum(sizes) == connections.records(spark, small_dir).count() and max(sizes) < 200
