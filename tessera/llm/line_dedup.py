@@ -15,6 +15,7 @@ unrelated lines of the language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -43,16 +44,21 @@ _SEEDS = np.random.default_rng(20240301).integers(0, 2**32, (MINIMA, 2), dtype=n
 # differ.  Almost all similar ones do (99 % in measured text), no unrelated ones.
 SIMHASH_WORDS = 4
 MOST_DIFFERING = 0.2
+# The eight bits of each byte, one in each byte of a 64-bit word.
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 
 # Groups of up to this many lines are merged where they have their first line in common.
 SMALL_GROUP = 250
 # One key in so many is compared first.
 FIRST_KEYS = 5
+# Lines whose SimHashes are made together.
+LINES_AT_ONCE = 256
 # Lines a task remembers so that it puts out a frequent one once.
 REMEMBERED_LINES = 500_000
 
 # Identifies a row while lines are apart: equal rows share it.
 ROW = "_row_key"
+LINES = "_lines"
 
 
 def line_keys(words: Words, lines: np.ndarray) -> np.ndarray:
@@ -61,8 +67,11 @@ def line_keys(words: Words, lines: np.ndarray) -> np.ndarray:
     found = byte_window_hashes(data, SEQUENCE)[whole_windows(edges, SEQUENCE)]
     found = (found >> np.uint64(32)).astype(np.uint32)
     starts = edges[:-1] - np.arange(len(edges) - 1) * (SEQUENCE - 1)
-    minima = np.array([np.minimum.reduceat((found ^ flip) * factor, starts)
-                       for flip, factor in _SEEDS]).astype(np.uint64)
+    minima = np.empty((MINIMA, len(starts)), np.uint64)
+    mixed = np.empty_like(found)
+    for least, (flip, factor) in zip(minima, _SEEDS):
+        np.multiply(np.bitwise_xor(found, flip, out=mixed), factor, out=mixed)
+        least[:] = np.minimum.reduceat(mixed, starts)
     keys = []
     for number in range(KEYS):
         key = np.full(len(starts), number, np.uint64)
@@ -156,6 +165,11 @@ def aligned_edits(a: str, b: str) -> int:
 def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     """Levenshtein distance; a column of the table is held in one integer.  Once
     it must be above ``most``, a lower bound above ``most`` is returned."""
+    # What both start or end with costs nothing.
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[:len(a) - end], b[:len(b) - end]
     if not a or not b:
         return len(a) + len(b)
     at = {}
@@ -185,25 +199,34 @@ def similar(a: str, b: str, least: float = LEAST_SIMILARITY) -> bool:
 
 def simhashes(texts: list[str]) -> np.ndarray:
     """A row of SIMHASH_WORDS words for each text: majority bits over the hashes
-    of its different words."""
+    of its different words, zero without words."""
     words = find_words(pa.array(texts, pa.large_string()))
     hashes = word_hashes(words)
     of_text = np.repeat(np.arange(len(texts)), words.counts())
     order = np.lexsort((hashes, of_text))
     hashes, of_text = hashes[order], of_text[order]
+    if not len(hashes):
+        return np.zeros((len(texts), SIMHASH_WORDS), np.uint64)
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (of_text[1:] != of_text[:-1]))
     hashes, of_text = hashes[new], of_text[new]
     wide = np.stack([mix(hashes + np.uint64(i)) for i in range(SIMHASH_WORDS)], axis=1)
-    starts = np.searchsorted(of_text, np.arange(len(texts) + 1))
-    bits = np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int32)
-    return np.packbits(2 * np.add.reduceat(bits, starts[:-1], axis=0) > np.diff(starts)[:, None],
-                       axis=1).view(np.uint64)
-
-
-def link_similar(hashes: list[int], texts: list[str], roots: list[int]) -> list[tuple[int, int]]:
-    """Links that connect all similar texts; those that are already connected
-    (by equal ``roots`` or a link) aren't compared."""
-    prints = np.concatenate([simhashes(texts[i:i + 256]) for i in range(0, len(texts), 256)])
+    filled, starts, sizes = np.unique(of_text, return_index=True, return_counts=True)
+    # Eight counts of a byte each are added at once, so 255 words at most.
+    parts = np.union1d(starts, np.arange(0, len(hashes), 255))
+    counts = np.add.reduceat(_BITS_OF_BYTE[wide.view(np.uint8)], parts, axis=0).view(np.uint8)
+    counts = np.add.reduceat(counts, np.searchsorted(parts, starts), axis=0, dtype=np.int32)
+    prints = np.zeros((len(texts), SIMHASH_WORDS), np.uint64)
+    prints[filled] = np.packbits(2 * counts > sizes[:, None], axis=1).view(np.uint64)
+    return prints
+
+
+def link_similar(hashes: list[int], texts: list[str], roots: list[int],
+                 prints: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all similar texts, given with their SimHashes; those that
+    are already connected (by equal ``roots`` or a link) aren't compared."""
+    if len(texts) == 2:
+        close = np.bitwise_count(prints[0] ^ prints[1]).sum(dtype=np.int32) <= MOST_DIFFERING * 64 * SIMHASH_WORDS
+        return [tuple(hashes)] if roots[0] != roots[1] and close and similar(*texts) else []
     # Edited copies resemble their original more than each other.  It lies in
     # their middle, so the first comparisons from there connect most of them.
     middle = np.packbits(2 * np.unpackbits(prints.view(np.uint8), axis=1).sum(axis=0) > len(texts)).view(np.uint64)
@@ -223,17 +246,30 @@ def link_similar(hashes: list[int], texts: list[str], roots: list[int]) -> list[
     return links
 
 
+def _links_of_groups(groups: list[list[dict]]) -> Iterator[list[tuple[int, int]]]:
+    """The links of each group.  Most groups are small, so the SimHashes of all
+    their lines are made together."""
+    texts = [" ".join(m["line"].encode().lower().decode().split()) for group in groups for m in group]
+    prints = np.concatenate([simhashes(texts[i:i + LINES_AT_ONCE]) for i in range(0, len(texts), LINES_AT_ONCE)])
+    end = 0
+    for group in groups:
+        start, end = end, end + len(group)
+        yield link_similar([m["hash"] for m in group], texts[start:end], [m["root"] for m in group],
+                           prints[start:end])
+
+
 def _similar_lines():
     """A column function from members (hash, line, root) to links."""
 
     @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
     def link(groups: pa.Array) -> pa.Array:
-        out = []
-        for group in groups:
-            members = sorted(group.as_py(), key=lambda m: m["hash"])
-            texts = [" ".join(m["line"].encode().lower().decode().split()) for m in members]
-            links = link_similar([m["hash"] for m in members], texts, [m["root"] for m in members])
-            out.append([{"a": a, "b": b} for a, b in links])
+        out, waiting, lines = [], [], 0
+        for number, group in enumerate(groups, 1):
+            waiting.append(sorted(group.as_py(), key=lambda m: m["hash"]))
+            lines += len(waiting[-1])
+            if lines >= LINES_AT_ONCE or number == len(groups):
+                out += [[{"a": a, "b": b} for a, b in links] for links in _links_of_groups(waiting)]
+                waiting, lines = [], 0
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     return link
@@ -325,16 +361,19 @@ def deduplicate_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", "text",
                              F.xxhash64("doc_id", "text").alias(ROW))
     removed = written(repeated_lines(keyed), "removed-lines")
-    lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    # Lines are a column of their own: split inside the function over them, the
+    # text would be split again for each line.
+    lines = F.when(F.col("removed").isNotNull(), F.split("text", "\n", -1))
+    left = F.array_except(F.sequence(F.lit(0), F.size(LINES) - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    made = {"text": text}
+        F.array_join(F.transform(left, lambda i: F.get(LINES, i)), "\n"))
+    made = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        made["n_chars"] = F.char_length(text).cast(documents.schema["n_chars"].dataType)
+        made["n_chars"] = F.char_length("text").cast(documents.schema["n_chars"].dataType)
     # How much is removed has no bound, so it is never broadcast.
-    return keyed.join(removed.hint("merge"), ROW, "left").select(
-        *[made.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
+    left_over = (keyed.join(removed.hint("merge"), ROW, "left").withColumn(LINES, lines)
+                 .select("document", text.alias("text")))
+    return left_over.select(*[made.get(c, F.col("document")[c]).alias(c) for c in documents.columns])
 
 
 def documents_with_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,9 +103,12 @@ def _powers(name: str, base: int, size: int) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection)."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -141,7 +144,8 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     n = max(0, len(hashes) - length + 1)
     total = np.zeros(n, dtype=np.uint64)
     for i in range(length):
-        total = total * np.uint64(_BASE) + hashes[i:i + n]
+        total *= np.uint64(_BASE)
+        total += hashes[i:i + n]
     return mix(total)
 
 

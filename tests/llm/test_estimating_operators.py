@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import fingerprints, language, line_dedup, quality
@@ -116,6 +117,25 @@ def test_repeated_lines_stay_once(table, odd_rows, prose):
     assert line_dedup.deduplicate_lines(table([])).count() == 0
 
 
+def test_characters_are_counted_in_what_is_left(table, prose):
+    lines = [prose(300 + i, 6 + i) for i in range(12)]
+    docs = table([(1, "\n".join(lines[:4])), (2, "\n".join(lines)), (3, "\n".join(lines[2:6] + ["short", "end"]))])
+    cleaned = line_dedup.deduplicate_lines(docs.select("doc_id", "text", F.char_length("text").alias("n_chars")))
+    left = {r.doc_id: (r.text, r.n_chars) for r in cleaned.collect()}
+    expected = {1: "\n".join(lines[:4]), 2: "\n".join(lines[4:]), 3: "short\nend"}
+    assert left == {i: (text, len(text)) for i, text in expected.items()}
+
+
+def test_fingerprints_of_long_and_empty_lines(prose):
+    """More words than one byte can count, and no words at all."""
+    long = [f"{prose(1, 400)} {' '.join(map(str, range(i * 1000, i * 1000 + 900)))}" for i in range(3)]
+    together = line_dedup.simhashes(["", long[0], " ", long[1], long[2], ""])
+    assert not together[[0, 2, 5]].any() and not line_dedup.simhashes([""]).any()
+    hashes = np.unique(line_dedup.word_hashes(line_dedup.find_words(pa.array(long[:1], pa.large_string()))))
+    bits = np.unpackbits(line_dedup.mix(hashes)[:, None].view(np.uint8), axis=1)
+    assert together[1, 0] == np.packbits(2 * bits.sum(axis=0, dtype=int) > len(hashes)).view(np.uint64)[0]
+
+
 def test_edited_lines_are_found(table, prose):
     """Every line is similar to one original only; all are made up for the test."""
     originals = [prose(i, 6 + i % 60) for i in range(150)]
