@@ -93,3 +93,17 @@ def test_claims_of_both_tables(spark, small_dir):
     for source in ("train", "score"):
         assert both.where(F.col("source") == source).count() \
             == claim_plan.claims(spark, small_dir, source).count() > 0
+
+
+def test_decimals_are_read_together(spark, capsys):
+    """A cast for each of the 35 made loading slow; odd text beside them changes nothing."""
+    decimals = ["1.", ".5", "007", "0.10", "123456789012345678901"] + ["3"] * 30
+    line = ",".join(["5", 'a"b', "c\nd\\", " e ", "6", "7", *decimals, 'x"y.'])
+    short = ",".join(["5", "tcp", "http", "SF", "6", "7", *decimals[:-1], "normal."])
+    parsed = connections.parse_lines(spark.createDataFrame([(1, line), (2, short)], "line_no int, line string"))
+    record, other = parsed.orderBy("line_no").collect()
+    assert record["valid"] and [record[name] for name in connections.RATE_FIELDS] == [float(d) for d in decimals]
+    assert [record[name] for name in ("protocol_type", "service", "flag", "label")] == ['a"b', "c\nd\\", " e ", 'x"y.']
+    assert other["reason"] == "field_count" and other["f06"] is None
+    parsed.explain()
+    assert "as double" not in capsys.readouterr().out
